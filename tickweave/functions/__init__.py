@@ -5,10 +5,10 @@ from tickweave.functions.parse import (
     strict_timestamp, plain_decimal, plain_integer, decimal_number_text,
     minute_of, minute_start, is_json_object,
 )
-from tickweave.functions.format import clock12_text, average_text
+from tickweave.functions.format import clock12_text, average_text, utc_text, utc_date
 
 __all__ = [
     "decode_utf8", "utf16_length", "code_points", "strict_timestamp",
     "plain_decimal", "plain_integer", "decimal_number_text", "minute_of",
-    "minute_start", "is_json_object", "clock12_text", "average_text",
+    "minute_start", "is_json_object", "clock12_text", "average_text", "utc_text", "utc_date",
 ]

@@ -11,8 +11,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_text(ts, pattern: str) -> Column:
+    """Format an instant as UTC wall-clock text, whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of an instant, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int"))
+
+
 def clock12_text(ts) -> Column:
-    return F.date_format(_col(ts), CLOCK12_PATTERN)
+    return utc_text(ts, CLOCK12_PATTERN)
 
 
 def average_text(total, count) -> Column:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tickweave.session import checkpoint_root
+
 _POSITION_BITS = 33
 
 
@@ -22,12 +24,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     see the same rows in the same places, and cuts lineage so a lost
     executor does not force recomputation of the upstream plan.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        sc.setCheckpointDir(configured)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -67,24 +67,27 @@ def allow_list(instruments: str | Iterable[str] | None) -> list[str]:
 
 
 def valid_ticks(messages: DataFrame, instruments: str | Iterable[str] | None = LQX_INSTRUMENTS,
-                keep: Sequence[str] = ()) -> DataFrame:
+                keep: Sequence[str] = (), text_fields: Sequence[str] = ()) -> DataFrame:
     """Typed price series ``(Instrument, AskTime, Ask)`` of usable ticks.
 
     A tick is usable when its body is a JSON object whose Instrument is in
     the allow-list (exact text), whose AskTime is a real
     'yyyy-MM-dd HH:mm:ss' UTC time and whose Ask is a decimal number.  Copies
-    and resends all count.  Only the three fields are parsed.
+    and resends all count.  Only the needed fields are parsed; each of
+    ``text_fields`` is also returned as ``<field>_text``, unchanged.
     """
     names = allow_list(instruments)
-    raw = messages.select(*keep, quote_fields(decode_utf8("body"), TICK_FIELDS))
+    extra = [f for f in text_fields if f not in TICK_FIELDS]
+    raw = messages.select(*keep, quote_fields(decode_utf8("body"), [*TICK_FIELDS, *extra]))
     typed = raw.select(
         *keep,
         "Instrument",
         strict_timestamp("AskTime").alias("AskTime"),
         plain_decimal("Ask", PRICE_TYPE).alias("Ask"),
+        *[F.col(f).alias(f"{f}_text") for f in text_fields],
     )
-    return typed.where(F.col("Instrument").isin(names) & F.col("AskTime").isNotNull() & F.col("Ask").isNotNull()) \
-        .select("Instrument", "AskTime", "Ask", *keep)
+    usable = F.col("Instrument").isin(names) & F.col("AskTime").isNotNull() & F.col("Ask").isNotNull()
+    return typed.where(usable).select("Instrument", "AskTime", "Ask", *keep, *[f"{f}_text" for f in text_fields])
 
 
 def typed_times(quotes: DataFrame, keep: Sequence[str] = ("partition", "sequenceNumber")) -> DataFrame:
