@@ -42,7 +42,10 @@ def minute_panes(ticks: DataFrame, extra_keys: Sequence[str] = (), last_arrival:
 
 def tumbling_average(ticks: DataFrame) -> DataFrame:
     """Mean ask per instrument and one-minute window ``[start, start + 1 min)``."""
-    p = minute_panes(ticks)
+    return tumbling_from_panes(minute_panes(ticks))
+
+
+def tumbling_from_panes(p: DataFrame) -> DataFrame:
     return p.select(
         "Instrument",
         minute_start(F.col("minute")).alias("start"),
@@ -60,7 +63,10 @@ def sliding_average(ticks: DataFrame, span: int) -> DataFrame:
     copies are summed per window.  The copy factor applies to panes (one per
     instrument-minute), not to ticks.
     """
-    p = minute_panes(ticks)
+    return sliding_from_panes(minute_panes(ticks), span)
+
+
+def sliding_from_panes(p: DataFrame, span: int) -> DataFrame:
     starts = p.select(
         "Instrument",
         F.explode(F.sequence(F.col("minute") - (span - 1), F.col("minute"))).alias("start_minute"),
@@ -125,7 +131,7 @@ def warm_up(ticks: DataFrame, span: int) -> DataFrame:
     """
     p = minute_panes(ticks).select("Instrument", "minute")
     gap = F.col("minute") - F.lag("minute").over(Window.partitionBy("Instrument").orderBy("minute"))
-    g = p.select("Instrument", F.least(gap, F.lit(span)).alias("step"))
+    g = p.select("Instrument", F.when(gap.isNotNull(), F.least(gap, F.lit(span))).alias("step"))
     counts = g.groupBy("Instrument").agg((F.lit(span) + F.coalesce(F.sum("step"), F.lit(0))).cast("bigint").alias("window_count"))
     return counts.select("Instrument", "window_count", (F.col("window_count") > span).alias("warmed"))
 
@@ -136,7 +142,10 @@ def current_average(ticks: DataFrame, span: int) -> DataFrame:
     at least two distinct minutes (the warm-up gate).  Late ticks count by
     AskTime.
     """
-    p = minute_panes(ticks)
+    return current_from_panes(minute_panes(ticks), span)
+
+
+def current_from_panes(p: DataFrame, span: int) -> DataFrame:
     whole = Window.partitionBy("Instrument")
     p = p.select("*", F.max("minute").over(whole).alias("newest"), F.count("*").over(whole).alias("minutes"))
     recent = p.where((F.col("minutes") >= 2) & (F.col("minute") > F.col("newest") - span))
