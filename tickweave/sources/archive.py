@@ -23,5 +23,5 @@ def scan_json_arrays(files: DataFrame, name_col: str = "file_name", content_col:
 
 def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole-text scan of JSON array files under ``path``: ``(file_name, content)``."""
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))

@@ -20,8 +20,8 @@ def stage_archive_files(files: DataFrame, folder: str) -> None:
 
 def read_archive_stream(spark: SparkSession, folder: str, files_per_trigger: int = 2) -> DataFrame:
     """New files under ``folder`` as ``(file_name, content)``, a few per batch."""
-    raw = (spark.readStream.schema("value string, file_name string").option("wholetext", True)
-           .option("maxFilesPerTrigger", files_per_trigger).text(folder))
+    raw = (spark.readStream.schema("value string, file_name string")
+           .option("maxFilesPerTrigger", files_per_trigger).text(folder, wholetext=True))
     return raw.select("file_name", F.col("value").alias("content"))
 
 
