@@ -71,12 +71,11 @@ def valid_ticks(messages: DataFrame, instruments: str | Iterable[str] | None = L
     """Typed price series ``(Instrument, AskTime, Ask)`` of usable ticks.
 
     A tick is usable when its body is a JSON object whose Instrument is in
-    the allow-list (exact text), whose AskTime is a real
+    the allow-list (exact text; ``None`` accepts any instrument), whose AskTime is a real
     'yyyy-MM-dd HH:mm:ss' UTC time and whose Ask is a decimal number.  Copies
     and resends all count.  Only the needed fields are parsed; each of
     ``text_fields`` is also returned as ``<field>_text``, unchanged.
     """
-    names = allow_list(instruments)
     extra = [f for f in text_fields if f not in TICK_FIELDS]
     raw = messages.select(*keep, quote_fields(decode_utf8("body"), [*TICK_FIELDS, *extra]))
     typed = raw.select(
@@ -86,7 +85,8 @@ def valid_ticks(messages: DataFrame, instruments: str | Iterable[str] | None = L
         plain_decimal("Ask", PRICE_TYPE).alias("Ask"),
         *[F.col(f).alias(f"{f}_text") for f in text_fields],
     )
-    usable = F.col("Instrument").isin(names) & F.col("AskTime").isNotNull() & F.col("Ask").isNotNull()
+    known = F.col("Instrument").isNotNull() if instruments is None else F.col("Instrument").isin(allow_list(instruments))
+    usable = known & F.col("AskTime").isNotNull() & F.col("Ask").isNotNull()
     return typed.where(usable).select("Instrument", "AskTime", "Ask", *keep, *[f"{f}_text" for f in text_fields])
 
 

@@ -32,11 +32,18 @@ def quote_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Status per distinct event; non-ok events are written to a quarantine table."""
+    """Status per distinct event; non-ok events are also written to a quarantine table.
+
+    Bodies are parsed once: the classification is written partitioned by
+    status, the quarantine is copied from its non-ok partitions (pruned
+    reads, no re-parsing) and the result is read back from the written table.
+    """
     status = quotes.quote_status(quotes.dedup_events(messages(spark, folder)))
-    quarantine = shared_folder(spark, "quote_quarantine")
-    write_partitioned(status.where(F.col("status") != "ok"), quarantine, ["status"])
-    return status
+    classified = shared_folder(spark, "quote_status")
+    write_partitioned(status, classified, ["status"])
+    written = spark.read.parquet(classified)
+    write_partitioned(written.where(F.col("status") != "ok"), shared_folder(spark, "quote_quarantine"), ["status"])
+    return written.select("partition", "sequenceNumber", "enqueuedTime", "status")
 
 
 def message_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,31 +116,19 @@ def run_validation(spark: SparkSession, folder: str) -> DataFrame:
 def multi_run_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Decisions for every runnable configured run over the same quotes.
 
-    Ticks are parsed and reduced to panes once for the union of all runs'
-    instruments; each run's panes come from an equi-join with its
-    (run_id, Instrument) list.  Runs sharing spans share one window pass,
-    partitioned by run and instrument.  Only the small, validated run
-    configuration is read on the driver, to plan one pass per distinct
-    (slow, fast) pair.
+    Ticks are parsed and reduced to panes once; each run's panes come from
+    an equi-join with its (run_id, Instrument) list, which is bounded by the
+    run configuration and broadcast.  Per-run spans travel as columns, so
+    one plan serves every run, partitioned by run and instrument.
     """
     plan = runs.runnable_runs(read_table(spark, folder, "signal_runs"))
-    names = [r.Instrument for r in plan.select("Instrument").distinct().collect()]
-    span_pairs = [(r.slow, r.fast) for r in plan.select("slow", "fast").distinct().orderBy("slow", "fast").collect()]
-    panes = minute_panes(ticks(spark, folder, names))
-    parts = []
-    for slow, fast in span_pairs:
-        members = plan.where((F.col("slow") == slow) & (F.col("fast") == fast)).select("run_id", "userID", "Instrument")
-        run_panes = panes.join(F.broadcast(members), "Instrument")
-        pairs = signals.pane_pairs(run_panes, slow, fast, partition=("run_id",))
-        decided = signals.decisions_from_pairs(pairs, partition=("run_id",)).where(F.col("decision").isNotNull())
-        parts.append(signals.pair_columns(decided, "run_id", "userID", extra=("decision",)))
-    if not parts:
-        return spark.createDataFrame([], "run_id bigint, userID string, Instrument string, end timestamp, "
-                                         "slow_avg double, fast_avg double, decision string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    any_instrument = quotes.valid_ticks(messages(spark, folder), instruments=None)
+    panes = minute_panes(any_instrument)
+    run_panes = panes.join(F.broadcast(plan), "Instrument")
+    pairs = signals.variable_span_pairs(run_panes, keys=("run_id", "Instrument"))
+    decided = signals.decisions_from_pairs(pairs, partition=("run_id",)).where(F.col("decision").isNotNull())
+    users = F.broadcast(plan.select("run_id", "userID").distinct())
+    return signals.pair_columns(decided.join(users, "run_id"), "run_id", "userID", extra=("decision",))
 
 
 def batched_ticks(spark: SparkSession, folder: str, keep=()) -> DataFrame:
