@@ -112,7 +112,7 @@ def quote_status(messages: DataFrame) -> DataFrame:
     df = df.select("partition", "sequenceNumber", "enqueuedTime", "_text", quote_fields(F.col("_text"), TICK_FIELDS))
     t = F.col("_text")
     status = (
-        F.when(t.isNull() | (F.trim(t) == ""), "empty")
+        F.when(t.isNull() | (F.btrim(t, F.lit(" \t\r\n")) == ""), "empty")
         .when(~is_json_object(t), "bad_json")
         .when(F.col("Instrument").isNull() | (F.col("Instrument") == ""), "no_instrument")
         .when(strict_timestamp("AskTime").isNull(), "bad_time")
