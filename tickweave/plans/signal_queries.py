@@ -154,6 +154,23 @@ def first_seen_signals(spark: SparkSession, folder: str) -> DataFrame:
     return signals.pair_columns(decided, extra=("decision", "batch_id"))
 
 
+# The fast-span stream starts this many events after the slow one, so its
+# 500-event batches end at different messages.
+FAST_STREAM_PHASE = 5
+
+
+def independent_span_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions as the live job makes them from two separately batched span
+    streams (slow: batches of 500 from the first event; fast: batches of 500
+    shifted by 5 events), polled one element per queue per step."""
+    staged = batches.with_batch_id(messages(spark, folder), BATCH_SIZE)
+    usable = quotes.valid_ticks(staged, LQX_INSTRUMENTS, keep=("arrival",))
+    slow_ticks = usable.withColumn("batch_id", (F.col("arrival") / BATCH_SIZE).cast("bigint"))
+    fast_ticks = usable.withColumn("batch_id", ((F.col("arrival") + FAST_STREAM_PHASE) / BATCH_SIZE).cast("bigint"))
+    decided = batches.independent_span_pairs(slow_ticks, fast_ticks, SLOW, FAST).where(F.col("decision").isNotNull())
+    return signals.pair_columns(decided, extra=("decision", "poll_step"))
+
+
 def in_order_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return signals.in_order_pairs(ticks(spark, folder, keep=("enqueuedTime",)), SLOW, FAST)
 
