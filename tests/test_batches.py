@@ -82,3 +82,12 @@ def test_independent_streams_with_equal_batching_match_first_seen(spark):
     a = sorted((r.Instrument, r.minute, r.decision) for r in first_seen.collect())
     b = sorted((r.Instrument, r.minute, r.decision) for r in streams.collect())
     assert a and a == b
+
+
+def test_positions_by_group(spark):
+    from tickweave.operators.ordering import positions_by_group
+    rows = [(g, f"k{(g * 7 + i) % 5}{i}") for g in range(0, 50, 3) for i in range(g % 4 + 1)]
+    df = spark.createDataFrame(rows, "g long, k string")
+    got = sorted((r.p, r.g, r.k) for r in positions_by_group(df, "g", ["k"], "p").collect())
+    assert [(g, k) for _, g, k in got] == sorted(rows)
+    assert [p for p, _, _ in got] == list(range(len(rows)))

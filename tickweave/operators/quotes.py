@@ -66,14 +66,14 @@ def allow_list(instruments: str | Iterable[str] | None) -> list[str]:
     return [i for i in items if i != ""]
 
 
-def valid_ticks(messages: DataFrame, instruments: str | Iterable[str] | None = LQX_INSTRUMENTS,
+def tick_fields(messages: DataFrame, instruments: str | Iterable[str] | None = LQX_INSTRUMENTS,
                 keep: Sequence[str] = (), text_fields: Sequence[str] = ()) -> DataFrame:
-    """Typed price series ``(Instrument, AskTime, Ask)`` of usable ticks.
+    """Every message as ``(Instrument, AskTime, Ask, *keep, usable)``.
 
-    A tick is usable when its body is a JSON object whose Instrument is in
-    the allow-list (exact text; ``None`` accepts any instrument), whose AskTime is a real
-    'yyyy-MM-dd HH:mm:ss' UTC time and whose Ask is a decimal number.  Copies
-    and resends all count.  Only the needed fields are parsed; each of
+    ``usable`` is true when the body is a JSON object whose Instrument is in
+    the allow-list (exact text; ``None`` accepts any instrument), whose
+    AskTime is a real 'yyyy-MM-dd HH:mm:ss' UTC time and whose Ask is a
+    decimal number.  Only the needed fields are parsed; each of
     ``text_fields`` is also returned as ``<field>_text``, unchanged.
     """
     extra = [f for f in text_fields if f not in TICK_FIELDS]
@@ -86,8 +86,21 @@ def valid_ticks(messages: DataFrame, instruments: str | Iterable[str] | None = L
         *[F.col(f).alias(f"{f}_text") for f in text_fields],
     )
     known = F.col("Instrument").isNotNull() if instruments is None else F.col("Instrument").isin(allow_list(instruments))
-    usable = known & F.col("AskTime").isNotNull() & F.col("Ask").isNotNull()
-    return typed.where(usable).select("Instrument", "AskTime", "Ask", *keep, *[f"{f}_text" for f in text_fields])
+    usable = F.coalesce(known & F.col("AskTime").isNotNull() & F.col("Ask").isNotNull(), F.lit(False))
+    return typed.select("Instrument", "AskTime", "Ask", *keep, *[f"{f}_text" for f in text_fields],
+                        usable.alias("usable"))
+
+
+def valid_ticks(messages: DataFrame, instruments: str | Iterable[str] | None = LQX_INSTRUMENTS,
+                keep: Sequence[str] = (), text_fields: Sequence[str] = ()) -> DataFrame:
+    """Typed price series ``(Instrument, AskTime, Ask)`` of usable ticks.
+
+    A tick is usable when its body is a JSON object whose Instrument is in
+    the allow-list (exact text; ``None`` accepts any instrument), whose
+    AskTime is a real 'yyyy-MM-dd HH:mm:ss' UTC time and whose Ask is a
+    decimal number.  Copies and resends all count.
+    """
+    return tick_fields(messages, instruments, keep, text_fields).where("usable").drop("usable")
 
 
 def typed_times(quotes: DataFrame, keep: Sequence[str] = ("partition", "sequenceNumber")) -> DataFrame:

@@ -132,9 +132,16 @@ def multi_run_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batched_ticks(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    """Usable ticks with the micro-batch (of 500 events by arrival) that carries them."""
-    staged = batches.with_batch_id(messages(spark, folder), BATCH_SIZE)
-    return quotes.valid_ticks(staged, LQX_INSTRUMENTS, keep=("batch_id", *keep))
+    """Usable ticks with the micro-batch (of 500 events by arrival) that carries them.
+
+    Every message takes its place in a batch, usable or not, so the arrival
+    order is ranked over all messages; bodies are parsed first so only the
+    small typed columns are ranked and checkpointed.
+    """
+    envelope = ("enqueuedTime", "partition", "sequenceNumber")
+    fields = quotes.tick_fields(messages(spark, folder), LQX_INSTRUMENTS, keep=envelope)
+    staged = batches.with_batch_id(fields, BATCH_SIZE)
+    return staged.where("usable").select("Instrument", "AskTime", "Ask", "batch_id", "arrival", *keep)
 
 
 def late_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,8 +170,7 @@ def independent_span_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Decisions as the live job makes them from two separately batched span
     streams (slow: batches of 500 from the first event; fast: batches of 500
     shifted by 5 events), polled one element per queue per step."""
-    staged = batches.with_batch_id(messages(spark, folder), BATCH_SIZE)
-    usable = quotes.valid_ticks(staged, LQX_INSTRUMENTS, keep=("arrival",))
+    usable = batched_ticks(spark, folder)
     slow_ticks = usable.withColumn("batch_id", (F.col("arrival") / BATCH_SIZE).cast("bigint"))
     fast_ticks = usable.withColumn("batch_id", ((F.col("arrival") + FAST_STREAM_PHASE) / BATCH_SIZE).cast("bigint"))
     decided = batches.independent_span_pairs(slow_ticks, fast_ticks, SLOW, FAST).where(F.col("decision").isNotNull())
