@@ -65,3 +65,23 @@ def test_stream_signals_equal_batch_over_kept_ticks_with_restart(spark):
     assert late > 0
     pairs = spark.read.parquet(out + "/a").groupBy("Instrument", "end").count()
     assert pairs.where(F.col("count") > 1).count() == 0
+
+
+def test_ingest_into_memory_sink_read_with_sql(spark):
+    # The in-memory sink serves tests and notebooks: rows are queried with SQL.
+    bodies = [quote_body(i, t, ask, Bid=bid) for i, t, bid, ask in INGEST_QUOTES]
+    topic = shared_folder(spark, "test_memory_topic")
+    publish_ordered(envelopes(spark, bodies), topic, ARRIVAL_ORDER, 1)
+    parsed = quotes.parse_quotes(read_file_topic(spark, topic, ENVELOPE_SCHEMA))
+    query = parsed.writeStream.format("memory").queryName("ingested_quotes").trigger(availableNow=True).start()
+    drain(query)
+    rows = spark.sql("SELECT Instrument, BidTime FROM ingested_quotes ORDER BY sequenceNumber").collect()
+    assert [r.BidTime for r in rows] == ["2021-05-12 10:32:19", "2021-05-12 10:32:19", "2021-05-12 10:32:20"]
+    assert query.recentProgress and all(p["numInputRows"] <= 1 for p in query.recentProgress)
+
+
+def test_local_strings_table(spark):
+    from tickweave.operators.words import long_word_count
+    from tickweave.sources.tables import local_strings
+    assert long_word_count(local_strings(spark, ["test", "abc", "another long one"])).first().long_words == 2
+    assert long_word_count(local_strings(spark, [])).first().long_words == 0

@@ -24,3 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int
     if df.rdd.getNumPartitions() < target:
         df = df.repartition(target)
     return df
+
+
+def local_strings(spark: SparkSession, values, column: str = "word") -> DataFrame:
+    """A small local list of strings as a one-column table.
+
+    The schema is explicit so an empty list still gives a typed, empty table.
+    """
+    return spark.createDataFrame([(v,) for v in values], f"{column} string")
