@@ -38,7 +38,10 @@ def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
     status, the quarantine is copied from its non-ok partitions (pruned
     reads, no re-parsing) and the result is read back from the written table.
     """
-    status = quotes.quote_status(quotes.dedup_events(messages(spark, folder)))
+    # Copies of an event are equal in every column, so they classify alike:
+    # classifying first lets the de-duplication shuffle carry only the small
+    # status rows instead of message bodies.
+    status = quotes.dedup_events(quotes.quote_status(messages(spark, folder)))
     classified = shared_folder(spark, "quote_status")
     write_partitioned(status, classified, ["status"])
     written = spark.read.parquet(classified)
