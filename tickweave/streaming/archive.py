@@ -29,4 +29,4 @@ def start_archive_scan(files: DataFrame, table: str, checkpoint: str, trigger: d
     """Scan each new file into elements; the source's checkpoint records
     processed files, so a restart skips them."""
     writer = scan_json_arrays(files).writeStream.format("parquet").option("path", table).outputMode("append")
-    return start(writer, checkpoint, trigger, "archive_scan")
+    return start(writer, checkpoint, trigger, "archive_scan", files.sparkSession)

@@ -28,7 +28,7 @@ def start_pane_snapshots(ticks: DataFrame, snapshot: Callable[[DataFrame], DataF
         write_batch(snapshot(panes), table, batch_id)
 
     writer = minute_panes(ticks).writeStream.outputMode("complete").foreachBatch(sink)
-    return start(writer, checkpoint, trigger, name)
+    return start(writer, checkpoint, trigger, name, ticks.sparkSession)
 
 
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:

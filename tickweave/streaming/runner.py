@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
@@ -11,11 +12,29 @@ DRAIN_TRIGGER = {"availableNow": True}
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-          name: str | None = None) -> StreamingQuery:
+          name: str | None = None, spark: SparkSession | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer`` with a checkpoint and trigger.
+
+    Stateful queries keep their state in as many partitions as the session's
+    shuffle setting says when the checkpoint is first created; Spark records
+    that number and reuses it on every restart.  ``state_partitions`` (default:
+    the cluster's default parallelism) sets it for this query only, so a
+    session tuned for large batch shuffles does not give a small keyed state
+    hundreds of tasks per micro-batch.
+    """
     w = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER))
     if name:
         w = w.queryName(name)
-    return w.start()
+    if spark is None:
+        return w.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
