@@ -42,7 +42,7 @@ def test_user_mentions_latest_profile(spark):
     assert est == 2.0
 
 
-def test_long_words_reference_examples(spark):
+def test_long_word_count_examples(spark):
     df = spark.createDataFrame([("test",), ("abc",), ("another long one",)], "word string")
     assert words.long_word_count(df).collect()[0].long_words == 2
     empty = spark.createDataFrame([], "word string")

@@ -181,7 +181,7 @@ def in_order_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return signals.in_order_pairs(ticks(spark, folder, keep=("enqueuedTime",)), SLOW, FAST)
 
 
-def stream_signal_reference(spark: SparkSession, folder: str) -> DataFrame:
+def watermarked_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Decisions over the ticks a watermarked stream keeps (batch evaluation)."""
     kept = batches.kept_ticks(batched_ticks(spark, folder), WATERMARK_DELAY_MINUTES)
     return signals.crossover_signals(kept, SLOW, FAST)
