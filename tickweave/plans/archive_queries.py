@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickweave.operators import archive, signals
 from tickweave.plans.signal_queries import SLOW, FAST
 from tickweave.sinks import shared_folder, publish
 from tickweave.sources import read_table
 from tickweave.sources.archive import scan_json_arrays
+from tickweave.streaming.ingest import PARTITION_COL, read_quote_table
 
 REPLAY_AMOUNT = 1000
 
@@ -47,18 +49,35 @@ def replay_publish_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(sent, failed)], "sent bigint, failed boolean")
 
 
-def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Append archived records to a quote table partitioned by Instrument.
+def backfill_quotes(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Append archived quote rows to ``table`` (partitioned by Instrument),
+    skipping elements already stored.
 
-    The write replaces only the partitions it produces (dynamic overwrite of
-    the per-file rows), so re-running adds no duplicates.
+    An element is identified by ``(file_name, pos)``; existing keys are read
+    only for the files being backfilled (a broadcast list bounded by the
+    number of files), so re-running appends nothing and rows written by
+    other jobs into the same instrument folders are never touched.
     """
+    try:
+        stored = spark.read.parquet(table).select("file_name", "pos")
+    except AnalysisException:
+        stored = None
+    new_rows = rows
+    if stored is not None:
+        files = F.broadcast(rows.select("file_name").distinct())
+        known = stored.join(files, "file_name", "left_semi")
+        new_rows = rows.join(known, ["file_name", "pos"], "left_anti")
+    (new_rows.withColumn(PARTITION_COL, F.col("Instrument"))
+             .write.mode("append").partitionBy(PARTITION_COL).parquet(table))
+
+
+def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill archived records into a quote table; a second run adds nothing."""
     rows = archive.archive_quotes(archive_elements(spark, folder))
     table = shared_folder(spark, "quote_backfill")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("Instrument").parquet(table))
-    back = spark.read.parquet(table)
-    return back.select(rows.columns)
+    for _ in range(2):
+        backfill_quotes(spark, rows, table)
+    return read_quote_table(spark, table).select(rows.columns)
 
 
 def archive_signals(spark: SparkSession, folder: str) -> DataFrame:
