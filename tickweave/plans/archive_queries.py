@@ -49,7 +49,7 @@ def replay_publish_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(sent, failed)], "sent bigint, failed boolean")
 
 
-def backfill_quotes(spark: SparkSession, rows: DataFrame, table: str) -> None:
+def backfill_quotes(spark: SparkSession, rows: DataFrame, table: str, new_table: bool = False) -> None:
     """Append archived quote rows to ``table`` (partitioned by Instrument),
     skipping elements already stored.
 
@@ -57,11 +57,14 @@ def backfill_quotes(spark: SparkSession, rows: DataFrame, table: str) -> None:
     only for the files being backfilled (a broadcast list bounded by the
     number of files), so re-running appends nothing and rows written by
     other jobs into the same instrument folders are never touched.
+    ``new_table`` skips looking for stored rows in a table not yet written.
     """
-    try:
-        stored = spark.read.parquet(table).select("file_name", "pos")
-    except AnalysisException:
-        stored = None
+    stored = None
+    if not new_table:
+        try:
+            stored = spark.read.parquet(table).select("file_name", "pos")
+        except AnalysisException:
+            stored = None
     new_rows = rows
     if stored is not None:
         files = F.broadcast(rows.select("file_name").distinct())
@@ -75,8 +78,8 @@ def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill archived records into a quote table; a second run adds nothing."""
     rows = archive.archive_quotes(archive_elements(spark, folder))
     table = shared_folder(spark, "quote_backfill")
-    for _ in range(2):
-        backfill_quotes(spark, rows, table)
+    backfill_quotes(spark, rows, table, new_table=True)
+    backfill_quotes(spark, rows, table)
     return read_quote_table(spark, table).select(rows.columns)
 
 
