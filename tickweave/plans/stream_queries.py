@@ -101,7 +101,15 @@ def stream_sliding_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_tumbling_average(spark: SparkSession, folder: str) -> DataFrame:
-    return _pane_job(spark, folder, averages.tumbling_from_panes, "minute_windows")
+    """One-minute averages kept as an update log: each batch writes only the
+    minutes it changed; the newest row per (instrument, minute) wins."""
+    topic, schema = replay_topic(spark, folder, "quote_messages")
+    out = shared_folder(spark, "minute_windows")
+    ticks = valid_ticks(_stream(spark, topic, schema))
+    drain(stream_averages.start_pane_updates(ticks, averages.tumbling_from_panes, out, f"{out}-checkpoint",
+                                             DRAIN_TRIGGER, "minute_windows"))
+    return stream_averages.latest_rows(spark, out, ["Instrument", "start"]).select(
+        "Instrument", "start", "end", "ask_avg", "tick_count")
 
 
 def stream_current_average(spark: SparkSession, folder: str) -> DataFrame:

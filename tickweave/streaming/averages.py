@@ -2,9 +2,13 @@
 
 The streaming aggregation keeps one state row per instrument-minute
 (``ask_sum``, ``ask_n``); no watermark, so a late tick updates its pane and
-every window containing it.  After each micro-batch the complete pane table
-is handed to a batch function that derives windows, current averages or
-pairs from it, and the snapshot is written into the batch's own partition.
+every window containing it.  Two ways to publish:
+
+- snapshots (complete mode): after each micro-batch the whole pane table is
+  handed to a batch function deriving windows, current averages or pairs,
+  and the snapshot is written into the batch's own partition;
+- updates (update mode): each batch gets only the panes it changed, derives
+  rows from them and appends them to an update log read as newest-per-key.
 This replaces a sliding ``F.window`` aggregation, which would copy every
 tick into N windows and keep N state rows per minute.
 """
@@ -36,3 +40,26 @@ def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     snaps = spark.read.parquet(table)
     newest = snaps.agg(F.max("batch_id")).first()[0]
     return snaps.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def start_pane_updates(ticks: DataFrame, derive: Callable[[DataFrame], DataFrame], table: str, checkpoint: str,
+                       trigger: dict | None = None, name: str = "pane_updates") -> StreamingQuery:
+    """Write ``derive(updated panes)`` after every micro-batch.
+
+    Update mode hands each batch only the panes it changed, so the work per
+    batch follows the batch, not the history.  Rows land in the batch's own
+    partition; readers take the newest row per key (:func:`latest_rows`).
+    """
+    def sink(panes: DataFrame, batch_id: int) -> None:
+        write_batch(derive(panes), table, batch_id)
+
+    writer = minute_panes(ticks).writeStream.outputMode("update").foreachBatch(sink)
+    return start(writer, checkpoint, trigger, name, ticks.sparkSession)
+
+
+def latest_rows(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
+    """Newest version of each keyed row in an update log written per batch."""
+    log = spark.read.parquet(table)
+    others = [c for c in log.columns if c not in key and c != "batch_id"]
+    newest = log.groupBy(*key).agg(F.max_by(F.struct(*others), "batch_id").alias("_row"))
+    return newest.select(*key, *[F.col("_row")[c].alias(c) for c in others])
