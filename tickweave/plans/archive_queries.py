@@ -16,14 +16,17 @@ REPLAY_AMOUNT = 1000
 
 
 def archive_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every stored JSON array file, numbered in file order."""
     return scan_json_arrays(read_table(spark, folder, "quote_archive"))
 
 
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per array element: file, position and the element as JSON text."""
     return archive_elements(spark, folder)
 
 
 def _replay(spark: SparkSession, folder: str, amount: int | None) -> tuple[DataFrame, int, bool]:
+    """Publish archived elements in file order; return them with the send report."""
     msgs = archive.replay_messages(archive_elements(spark, folder), amount)
     topic = shared_folder(spark, "quote_topic")
     staged = f"{topic}-published"
@@ -40,11 +43,13 @@ def archive_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_replay_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every archived record in file order; return what was published."""
     published, _, _ = _replay(spark, folder, None)
     return published
 
 
 def replay_publish_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of replayed messages sent and whether any send failed."""
     _, sent, failed = _replay(spark, folder, REPLAY_AMOUNT)
     return spark.createDataFrame([(sent, failed)], "sent bigint, failed boolean")
 
@@ -84,5 +89,6 @@ def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Crossover decisions (slow 60, fast 15) over the archived quotes."""
     return signals.crossover_signals(archive.archive_ticks(archive_elements(spark, folder)), SLOW, FAST)
 

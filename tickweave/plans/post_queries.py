@@ -12,22 +12,27 @@ POSTS = "post_messages"
 
 
 def post_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored post message table."""
     return read_table(spark, folder, POSTS)
 
 
 def post_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Post, included users and matching rules per message, with arrival and processing times."""
     return posts.parse_posts(post_messages(spark, folder))
 
 
 def post_users(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per user included in each post message; no de-duplication."""
     return posts.post_users(post_messages(spark, folder))
 
 
 def post_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per matching rule attached to each post message."""
     return posts.post_rules(post_messages(spark, folder))
 
 
 def post_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per broker event of the post table."""
     return quotes.dedup_events(post_messages(spark, folder)).select(
         "sequenceNumber", "partition", "offset", "enqueuedTime", "body")
 
@@ -44,4 +49,5 @@ def user_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_count_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct users mentioned in posts (1% standard error)."""
     return posts.distinct_user_estimate(post_messages(spark, folder))

@@ -18,6 +18,7 @@ FILTER_INSTRUMENTS = "EURUSD.LQX,GBPUSD.LQX, USDJPY.LQX"
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored quote message table."""
     return read_table(spark, folder, QUOTES)
 
 
@@ -50,6 +51,7 @@ def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per broker event: redelivered copies removed, resends kept."""
     return quotes.dedup_events(messages(spark, folder)).select(
         "sequenceNumber", "partition", "offset", "enqueuedTime", "body")
 
@@ -82,33 +84,40 @@ def latest_quote_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct instrument names carried by quote bodies, exactly as written."""
     return quotes.distinct_instruments(quotes.parse_quotes(messages(spark, folder), keep=(), fields=["Instrument"]))
 
 
 def instrument_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed quotes whose instrument is in a comma-separated allow-list, items kept as typed."""
     parsed = quotes.parse_quotes(messages(spark, folder), keep=("partition", "sequenceNumber"),
                                  fields=["Instrument", "AskTime", "Ask"])
     return quotes.filter_instruments(parsed, FILTER_INSTRUMENTS)
 
 
 def price_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed price series (Instrument, AskTime, Ask) of the 24 instruments."""
     return quotes.valid_ticks(messages(spark, folder), LQX_INSTRUMENTS)
 
 
 def single_instrument_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Price series of one instrument."""
     return quotes.valid_ticks(messages(spark, folder), ["EURUSD.LQX"]).select("AskTime", "Ask")
 
 
 def quote_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """The three quote time fields as UTC timestamps; bad text gives null."""
     parsed = quotes.parse_quotes(messages(spark, folder), keep=("partition", "sequenceNumber"),
                                  fields=["BidTime", "TradeTime", "AskTime"])
     return quotes.typed_times(parsed)
 
 
 def quote_number_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Price fields as doubles and counters as bigint; bad text gives null."""
     return quotes.typed_numbers(quotes.parse_quotes(messages(spark, folder), keep=("partition", "sequenceNumber")))
 
 
 def record_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each parsed quote object as compact JSON without null fields."""
     objects = quotes.object_messages(messages(spark, folder))
     return quotes.quote_json(quotes.parse_quotes(objects, keep=("partition", "sequenceNumber")))

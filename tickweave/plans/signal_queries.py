@@ -21,56 +21,69 @@ WATERMARK_DELAY_MINUTES = 10
 
 
 def ticks(spark: SparkSession, folder: str, instruments=LQX_INSTRUMENTS, keep=()) -> DataFrame:
+    """Usable ticks of the given instruments."""
     return quotes.valid_ticks(messages(spark, folder), instruments, keep=keep)
 
 
 def tumbling_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean ask per instrument and UTC minute."""
     return averages.tumbling_average(ticks(spark, folder))
 
 
 def sliding_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean ask per instrument over 15-minute windows sliding by one minute."""
     return averages.sliding_average(ticks(spark, folder), SLIDE_SPAN)
 
 
 def multi_span_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Average at each observed minute over spans of 1, 5, 15 and 60 minutes."""
     return averages.multi_span_averages(ticks(spark, folder), SPANS)
 
 
 def warm_up_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding-window count per instrument and whether it passed the warm-up gate."""
     return averages.warm_up(ticks(spark, folder), SLIDE_SPAN)
 
 
 def current_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Current 15-minute average of each warmed-up instrument."""
     return averages.current_average(ticks(spark, folder), SLIDE_SPAN)
 
 
 def current_average_single(spark: SparkSession, folder: str) -> DataFrame:
+    """Current 15-minute average of one configured instrument."""
     return averages.current_average(ticks(spark, folder, [SINGLE_INSTRUMENT]), SLIDE_SPAN) \
         .select("start", "end", "ask_avg")
 
 
 def average_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow (60) and fast (15) averages at every observed minute after warm-up."""
     return signals.average_pairs(ticks(spark, folder), SLOW, FAST)
 
 
 def regimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Average pairs labelled with the leading average."""
     return signals.regimes(ticks(spark, folder), SLOW, FAST)
 
 
 def crossover_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """BUY/SELL decisions where the fast average crosses the slow one."""
     return signals.crossover_signals(ticks(spark, folder), SLOW, FAST)
 
 
 def end_date_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Window ends with their stored 12-hour text."""
     return records.end_date_text(minute_panes(ticks(spark, folder)))
 
 
 def average_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every average pair in the stored record layout."""
     pairs = signals.pane_pairs(minute_panes(ticks(spark, folder)), SLOW, FAST)
     return records.average_records(pairs, SLOW, FAST, USER)
 
 
 def decision_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decision in the stored record layout."""
     decided = signals.decisions_from_pairs(signals.pane_pairs(minute_panes(ticks(spark, folder)), SLOW, FAST))
     return records.decision_records(decided, SLOW, FAST, USER)
 
@@ -110,6 +123,7 @@ def crossover_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each configured run's validity and the first rule it fails."""
     return runs.validate_runs(read_table(spark, folder, "signal_runs"))
 
 
@@ -145,17 +159,20 @@ def batched_ticks(spark: SparkSession, folder: str, keep=()) -> DataFrame:
 
 
 def late_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks a watermarked stream (500 events per batch, 10-minute delay) drops as late."""
     t = batched_ticks(spark, folder, keep=("partition", "sequenceNumber"))
     late = batches.late_ticks(t, WATERMARK_DELAY_MINUTES)
     return late.select("partition", "sequenceNumber", "Instrument", "AskTime", "batch_id", "watermark")
 
 
 def first_seen_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Averages frozen at the micro-batch that first reaches each newest minute."""
     pairs = batches.first_seen_pairs(batched_ticks(spark, folder), SLOW, FAST)
     return signals.pair_columns(pairs, extra=("batch_id",))
 
 
 def first_seen_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions over the first-seen averages."""
     pairs = batches.first_seen_pairs(batched_ticks(spark, folder), SLOW, FAST)
     decided = signals.decisions_from_pairs(pairs).where(F.col("decision").isNotNull())
     return signals.pair_columns(decided, extra=("decision", "batch_id"))
@@ -178,6 +195,7 @@ def independent_span_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_order_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Average pairs marked by whether they arrive after a newer pair of the instrument."""
     return signals.in_order_pairs(ticks(spark, folder, keep=("enqueuedTime",)), SLOW, FAST)
 
 

@@ -37,10 +37,12 @@ def replay_topic(spark: SparkSession, folder: str, table: str, end_markers: bool
 
 
 def _stream(spark: SparkSession, topic: str, schema) -> DataFrame:
+    """The file topic as a stream, one file (500 events) per micro-batch."""
     return read_file_topic(spark, topic, schema, 1)
 
 
 def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every quote message into a parsed quote table partitioned by instrument."""
     topic, schema = replay_topic(spark, folder, "quote_messages")
     out = shared_folder(spark, "quote_table")
     drain(ingest.start_quote_ingest(_stream(spark, topic, schema), out, f"{out}-checkpoint", DRAIN_TRIGGER))
@@ -48,6 +50,7 @@ def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The quote ingest stopped after some batches and resumed from its checkpoint."""
     topic, schema = replay_topic(spark, folder, "quote_messages")
     out = shared_folder(spark, "quote_table")
     checkpoint = f"{out}-checkpoint"
@@ -58,6 +61,7 @@ def quote_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The micro-batch that delivered each quote message (at most 500 per batch)."""
     topic, schema = replay_topic(spark, folder, "quote_messages")
     out = shared_folder(spark, "batch_ledger")
     drain(ingest.start_batch_ledger(_stream(spark, topic, schema), out, f"{out}-checkpoint", DRAIN_TRIGGER))
@@ -65,6 +69,7 @@ def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct instrument names seen on the quote stream."""
     topic, schema = replay_topic(spark, folder, "quote_messages")
     out = shared_folder(spark, "instruments")
     drain(ingest.start_distinct_instruments(_stream(spark, topic, schema), out, f"{out}-checkpoint", DRAIN_TRIGGER))
@@ -72,6 +77,7 @@ def stream_distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_users_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Users streamed out of the post topic, each batch shown on the console."""
     topic, schema = replay_topic(spark, folder, "post_messages")
     out = shared_folder(spark, "post_users_shown")
     drain(posts.start_user_display(_stream(spark, topic, schema), out, f"{out}-checkpoint", DRAIN_TRIGGER))
@@ -79,6 +85,7 @@ def post_users_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_users_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The post user stream written to a table, stopped and resumed from its checkpoint."""
     topic, schema = replay_topic(spark, folder, "post_messages")
     out = shared_folder(spark, "post_users")
     checkpoint = f"{out}-checkpoint"
@@ -89,6 +96,7 @@ def post_users_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pane_job(spark: SparkSession, folder: str, snapshot, name: str) -> DataFrame:
+    """Run a pane-snapshot stream over the quote topic; return the last snapshot."""
     topic, schema = replay_topic(spark, folder, "quote_messages")
     out = shared_folder(spark, name)
     ticks = valid_ticks(_stream(spark, topic, schema))
@@ -97,6 +105,7 @@ def _pane_job(spark: SparkSession, folder: str, snapshot, name: str) -> DataFram
 
 
 def stream_sliding_average(spark: SparkSession, folder: str) -> DataFrame:
+    """15-minute sliding averages republished after every micro-batch."""
     return _pane_job(spark, folder, lambda p: averages.sliding_from_panes(p, SLIDE_SPAN), "sliding_windows")
 
 
@@ -113,10 +122,12 @@ def stream_tumbling_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_current_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Current 15-minute averages published after every micro-batch."""
     return _pane_job(spark, folder, lambda p: averages.current_from_panes(p, SLIDE_SPAN), "current_averages")
 
 
 def stream_average_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow and fast average pairs from one streaming pass over the quotes."""
     def snapshot(panes: DataFrame) -> DataFrame:
         return signals.pair_columns(signals.pane_pairs(panes, SLOW, FAST))
 
@@ -124,6 +135,7 @@ def stream_average_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _signal_job(spark: SparkSession, folder: str, restart: bool) -> DataFrame:
+    """Run the keyed-state crossover stream, optionally restarting it mid-stream."""
     topic, schema = replay_topic(spark, folder, "quote_messages", end_markers=True)
     out = shared_folder(spark, "crossover_stream")
     averages_table, decisions_table, checkpoint = f"{out}/averages", f"{out}/decisions", f"{out}/checkpoint"
@@ -139,10 +151,12 @@ def _signal_job(spark: SparkSession, folder: str, restart: bool) -> DataFrame:
 
 
 def stream_signals_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed crossover decisions with regime state carried across batches."""
     return _signal_job(spark, folder, restart=False)
 
 
 def stream_signals_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed crossover job stopped mid-stream and resumed from its checkpoint."""
     return _signal_job(spark, folder, restart=True)
 
 
