@@ -85,3 +85,19 @@ def test_local_strings_table(spark):
     from tickweave.sources.tables import local_strings
     assert long_word_count(local_strings(spark, ["test", "abc", "another long one"])).first().long_words == 2
     assert long_word_count(local_strings(spark, [])).first().long_words == 0
+
+
+def test_signals_from_ingested_table_prune_partitions(spark):
+    from tickweave.streaming.ingest import PARTITION_COL
+    msgs = market(spark, n=300, seed=9)
+    topic = shared_folder(spark, "test_ingest_topic")
+    publish_ordered(msgs, topic, ARRIVAL_ORDER, 100)
+    table = shared_folder(spark, "test_ingest_table")
+    drain(ingest.start_quote_ingest(read_file_topic(spark, topic, ENVELOPE_SCHEMA), table, table + "-cp", DRAIN_TRIGGER))
+    stored = spark.read.parquet(table)
+    ticks = quotes.ticks_from_fields(stored, ["EURUSD.LQX"], partition_col=PARTITION_COL)
+    ticks.createOrReplaceTempView("pruned_ticks")
+    plan = spark.sql("EXPLAIN SELECT * FROM pruned_ticks").first()[0]
+    assert "PartitionFilters: [isnotnull(instrument_partition" in plan and "EURUSD.LQX" in plan
+    direct = quotes.valid_ticks(msgs, ["EURUSD.LQX"])
+    assert sorted(ticks.collect()) == sorted(direct.collect())

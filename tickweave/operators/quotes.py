@@ -103,6 +103,25 @@ def valid_ticks(messages: DataFrame, instruments: str | Iterable[str] | None = L
     return tick_fields(messages, instruments, keep, text_fields).where("usable").drop("usable")
 
 
+def ticks_from_fields(quotes: DataFrame, instruments: str | Iterable[str] | None = LQX_INSTRUMENTS,
+                      keep: Sequence[str] = (), partition_col: str | None = None) -> DataFrame:
+    """Usable ticks from already parsed quote rows (text fields), e.g. the
+    ingested quote table, with the same rules as :func:`valid_ticks`.
+
+    With ``partition_col`` naming the table's instrument partition column,
+    the allow-list also prunes whole partitions at the scan, and only the
+    three tick columns are read.
+    """
+    df = quotes
+    if partition_col is not None and instruments is not None:
+        df = df.where(F.col(partition_col).isin(allow_list(instruments)))
+    typed = df.select(*keep, "Instrument", strict_timestamp("AskTime").alias("AskTime"),
+                      plain_decimal("Ask", PRICE_TYPE).alias("Ask"))
+    known = F.col("Instrument").isNotNull() if instruments is None else F.col("Instrument").isin(allow_list(instruments))
+    usable = known & F.col("AskTime").isNotNull() & F.col("Ask").isNotNull()
+    return typed.where(usable).select("Instrument", "AskTime", "Ask", *keep)
+
+
 def typed_times(quotes: DataFrame, keep: Sequence[str] = ("partition", "sequenceNumber")) -> DataFrame:
     """The three quote time fields as UTC timestamps; bad text gives null."""
     return quotes.select(*keep, *[strict_timestamp(f).alias(f) for f in QUOTE_TIME_FIELDS])
