@@ -27,23 +27,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (``--py-files`` at runtime).
+    """Make this package importable in Python workers of a local-mode session.
 
     Needed only by operators that run Python in tasks (keyed streaming
-    state).  The archive is built once per application, in the shared
-    checkpoint folder, and distributed by Spark.
+    state).  On a cluster the package is deployed with the application
+    (``spark-submit --py-files`` or an installed wheel) and nothing is done
+    here.  In local mode the archive is built once, in the checkpoint folder,
+    and handed to Spark with ``addPyFile``.
     """
     import os
     import zipfile
 
     marker = "spark.tickweave.shipped"
-    if spark.sparkContext.getLocalProperty(marker) == "1" or spark.conf.get(marker, "0") == "1":
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or spark.conf.get(marker, "0") == "1":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = checkpoint_root(spark)
     target_dir = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in target_dir:
-        target_dir = tempfile.mkdtemp(prefix="tickweave-pyfiles-")
     os.makedirs(target_dir, exist_ok=True)
     archive = os.path.join(target_dir, f"tickweave-{os.getpid()}.zip")
     with zipfile.ZipFile(archive, "w") as zf:
@@ -52,5 +53,5 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     path = os.path.join(base, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    sc.addPyFile(archive)
     spark.conf.set(marker, "1")
