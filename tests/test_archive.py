@@ -32,3 +32,14 @@ def test_backfill_rows_and_ticks(spark):
     rows = archive.archive_quotes(elements).collect()
     assert sorted((r.file_name, r.pos, r.Instrument) for r in rows) == [("a.json", 0, "USDJPY.LQX"), ("b.json", 0, "EURUSD.LQX")]
     assert archive.archive_ticks(elements).count() == 2
+
+
+def test_read_json_array_files_from_folder(spark):
+    from tickweave.sinks import shared_folder
+    from tickweave.sources.archive import read_json_array_files
+    from tickweave.streaming.archive import stage_archive_files
+    folder = shared_folder(spark, "test_archive_files")
+    stage_archive_files(files(spark), folder)
+    read = read_json_array_files(spark, folder)
+    got = sorted((r.file_name.rsplit("/", 2)[-2], r.pos) for r in scan_json_arrays(read).collect())
+    assert [p for _, p in got] == [0, 0, 1, 2]

@@ -176,15 +176,3 @@ def quote_json(quotes: DataFrame, keep: Sequence[str] = ("partition", "sequenceN
 def object_messages(messages: DataFrame) -> DataFrame:
     """Messages whose body is a JSON object."""
     return messages.where(is_json_object(decode_utf8("body")))
-
-
-def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The greatest row per key under ``order`` (descending priority list).
-
-    Uses ``max_by`` over a struct of the ordering columns, which aggregates
-    partially before the shuffle, so a hot key costs one row per map task.
-    """
-    others = [c for c in df.columns if c not in key]
-    ordering = F.struct(*order)
-    picked = F.max_by(F.struct(*others), ordering)
-    return df.groupBy(*key).agg(picked.alias("_row")).select(*key, *[F.col("_row")[c].alias(c) for c in others])

@@ -51,13 +51,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
        .format(fmt).partitionBy("batch_id", *partition_cols).save(path))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def current_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """The newest version of a versioned table and its number (0 if none)."""
     try:
