@@ -116,3 +116,19 @@ def test_multi_span_includes_first_minute(spark):
     got = {(hhmm(r.end), r.span): (r.ask_avg, r.tick_count)
            for r in averages.multi_span_averages(quotes.valid_ticks(envelopes(spark, bodies)), [1, 5]).collect()}
     assert got == {("09:01", 1): (1.0, 1), ("09:01", 5): (1.0, 1), ("09:05", 1): (3.0, 1), ("09:05", 5): (2.0, 2)}
+
+
+def test_hot_instrument_is_pre_aggregated_per_minute(spark):
+    # One instrument carries most ticks; the plan must combine map-side and
+    # shuffle on (instrument, minute), so that instrument spreads over many keys.
+    bodies = [quote_body("EURUSD.LQX" if i % 3 else "USDJPY.LQX",
+                         f"2026-03-02 10:{i % 60:02d}:{i % 50:02d}", "1.1") for i in range(600)]
+    panes = minute_panes(quotes.valid_ticks(envelopes(spark, bodies)))
+    panes.createOrReplaceTempView("hot_panes")
+    plan = spark.sql("EXPLAIN SELECT * FROM hot_panes").first()[0]
+    partial = plan.index("partial_sum")
+    exchange = plan.index("Exchange hashpartitioning(Instrument")
+    assert exchange < partial  # printed top-down: the exchange sits above the partial aggregate
+    assert plan.count("json_tuple") == 1
+    key_line = plan[exchange:plan.index("\n", exchange)]
+    assert key_line.count(",") >= 2  # instrument and minute
