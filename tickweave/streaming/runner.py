@@ -50,21 +50,23 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQue
 
 
 def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0, poll_s: float = 0.2) -> int:
-    """Stop ``query`` once at least ``batches`` micro-batches have completed.
+    """Stop ``query`` once at least ``batches`` micro-batches have completed,
+    or earlier when it has consumed everything available and sits idle.
 
     Returns the id of the last completed batch.  The stop may interrupt a
     batch in flight; its work is redone from the checkpoint on restart.
     """
     deadline = time.monotonic() + timeout_s
     done = -1
-    while time.monotonic() < deadline:
+    while time.monotonic() < deadline and query.isActive:
         progress = query.lastProgress
         if progress is not None:
             done = int(progress["batchId"])
             if done + 1 >= batches:
                 break
-        if not query.isActive:
-            break
+            status = query.status
+            if not status["isDataAvailable"] and not status["isTriggerActive"] and progress["numInputRows"] == 0:
+                break
         time.sleep(poll_s)
     query.stop()
     return done
