@@ -91,3 +91,18 @@ def test_positions_by_group(spark):
     got = sorted((r.p, r.g, r.k) for r in positions_by_group(df, "g", ["k"], "p").collect())
     assert [(g, k) for _, g, k in got] == sorted(rows)
     assert [p for p, _, _ in got] == list(range(len(rows)))
+
+
+def test_global_rank_splits_a_hot_group_of_copies(spark):
+    # A third of the rows are identical copies of one event.
+    rows = [(1, "0", 5)] * 600 + [(i, str(i % 3), i) for i in range(1200)]
+    df = spark.createDataFrame(rows, "a long, p string, s long").repartition(4)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # keep the 8 range partitions visible on this tiny input
+    try:
+        ranked = with_global_rank(df, ["a", "p", "s"], "r")
+        assert sorted(r.r for r in ranked.collect()) == list(range(len(rows)))
+        per_part = ranked.groupBy(F.spark_partition_id().alias("pid")).count().collect()
+    finally:
+        spark.conf.unset(key)
+    assert max(r["count"] for r in per_part) < 600

@@ -40,7 +40,12 @@ def with_global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str
     ordering column may take either of their positions.
     """
     cols = list(df.columns)
-    ranged = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    # Rows equal in every ordering column (e.g. many redelivered copies of one
+    # event) would share one range; a tie-breaker lets the range partitioner
+    # split such a group.  Its values only order equal rows among themselves.
+    keys = [*order, "_tie"]
+    tied = df.select(*cols, F.monotonically_increasing_id().alias("_tie"))
+    ranged = checkpointed(tied.repartitionByRange(*keys).sortWithinPartitions(*keys)).drop("_tie")
     mid = F.monotonically_increasing_id()
     ids = ranged.select(*cols, mid.alias("_mid")).select(
         *cols,
