@@ -92,12 +92,14 @@ def run_crossover_job(spark: SparkSession, quote_messages: DataFrame, user: str,
                       instruments: str, averages_path: str, decisions_path: str, batch_id: int = 0) -> DataFrame:
     """The whole crossover job for one configuration.
 
-    Parses and filters ticks, pairs the averages, decides, and writes every
+    Parses every message into the 18 quote fields, keeps usable ticks of the
+    allow-list, pairs the averages, decides, and writes every
     pair to the averages store and every decision to the decisions store.
     Both writes replace only their own ``batch_id`` partition, so a retried
     run adds no rows.  Returns the stored decisions.
     """
-    t = quotes.valid_ticks(quote_messages, instruments)
+    parsed = quotes.parse_quotes(quote_messages, keep=())
+    t = quotes.ticks_from_fields(parsed, instruments)
     decided = signals.decisions_from_pairs(signals.pane_pairs(minute_panes(t), slow, fast))
     decided = decided.select("Instrument", "minute", "slow_sum", "slow_n", "fast_sum", "fast_n", "decision")
     typed = signals.pair_columns(decided, extra=("decision",)).select(
