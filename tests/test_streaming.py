@@ -101,3 +101,40 @@ def test_signals_from_ingested_table_prune_partitions(spark):
     assert "PartitionFilters: [isnotnull(instrument_partition" in plan and "EURUSD.LQX" in plan
     direct = quotes.valid_ticks(msgs, ["EURUSD.LQX"])
     assert sorted(ticks.collect()) == sorted(direct.collect())
+
+
+def test_pane_streams_equal_batch_averages(spark):
+    from tickweave.operators import averages
+    from tickweave.streaming import averages as stream_averages
+    msgs = market(spark, n=400, seed=13)
+    topic = shared_folder(spark, "test_pane_topic")
+    publish_ordered(msgs, topic, ARRIVAL_ORDER, 50)
+    ticks = quotes.valid_ticks(read_file_topic(spark, topic, ENVELOPE_SCHEMA))
+
+    sliding = shared_folder(spark, "test_sliding")
+    drain(stream_averages.start_pane_snapshots(ticks, lambda p: averages.sliding_from_panes(p, 15), sliding,
+                                               sliding + "-cp", DRAIN_TRIGGER))
+    expected = averages.sliding_average(quotes.valid_ticks(msgs), 15)
+    got = stream_averages.latest_snapshot(spark, sliding).select(expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+    minutes = shared_folder(spark, "test_minutes")
+    drain(stream_averages.start_pane_updates(ticks, averages.tumbling_from_panes, minutes, minutes + "-cp",
+                                             DRAIN_TRIGGER))
+    expected = averages.tumbling_average(quotes.valid_ticks(msgs))
+    got = stream_averages.latest_rows(spark, minutes, ["Instrument", "start"]).select(expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_archive_stream_processes_each_file_once(spark):
+    from tickweave.streaming import archive as stream_archive
+    files = spark.createDataFrame([("a.json", '[{"Ask": 1}]'), ("b.json", '[null, "x"]'), ("c.json", "[")],
+                                  "file_name string, content string")
+    staged = shared_folder(spark, "test_archive_stream")
+    stream_archive.stage_archive_files(files, staged)
+    out = shared_folder(spark, "test_archive_elements")
+    for _ in range(2):
+        drain(stream_archive.start_archive_scan(stream_archive.read_archive_stream(spark, staged, 1), out,
+                                                out + "-cp", DRAIN_TRIGGER))
+    got = sorted((r.file_name, r.pos, r.element) for r in spark.read.parquet(out).collect())
+    assert got == [("a.json", 0, '{"Ask":1}'), ("b.json", 0, None), ("b.json", 1, '"x"')]
