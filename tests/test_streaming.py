@@ -138,3 +138,18 @@ def test_archive_stream_processes_each_file_once(spark):
                                                 out + "-cp", DRAIN_TRIGGER))
     got = sorted((r.file_name, r.pos, r.element) for r in spark.read.parquet(out).collect())
     assert got == [("a.json", 0, '{"Ask":1}'), ("b.json", 0, None), ("b.json", 1, '"x"')]
+
+
+def test_incremental_pairs_equal_batch_pairs(spark):
+    from tickweave.streaming import averages as stream_averages
+    msgs = market(spark, n=300, seed=17)
+    topic = shared_folder(spark, "test_pairs_topic")
+    publish_ordered(msgs, topic, ARRIVAL_ORDER, 60)
+    out = shared_folder(spark, "test_pairs_log")
+    ticks = quotes.valid_ticks(read_file_topic(spark, topic, ENVELOPE_SCHEMA))
+    drain(stream_averages.start_pair_updates(ticks, 20, 5, out, out + "-cp", DRAIN_TRIGGER))
+    got = stream_averages.latest_rows(spark, out + "/pairs", ["Instrument", "end"]).select(
+        "Instrument", "end", "slow_avg", "fast_avg")
+    expected = signals.average_pairs(quotes.valid_ticks(msgs), 20, 5)
+    assert expected.count() > 10
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
