@@ -62,24 +62,25 @@ def with_global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       block: int = 4096) -> DataFrame:
-    """For a table with one row per ``order_col`` value (a long), add the
-    maximum of ``value_col`` over all rows with a smaller ``order_col``.
+                       block: int = 4096, keys: Sequence[str] = ()) -> DataFrame:
+    """For a table with one row per ``order_col`` value (a long) within each
+    ``keys`` group, add the maximum of ``value_col`` over the group's rows
+    with a smaller ``order_col``.
 
     Two levels: a running maximum inside fixed-size blocks of the ordering
-    key (parallel over blocks) and a prefix over per-block maxima (one row
-    per block).  Null when nothing precedes.
+    key (parallel over blocks, so a long or hot group is split) and a prefix
+    over per-block maxima (one row per group and block).  Null when nothing
+    precedes.
     """
+    keys = list(keys)
     blk = F.floor(F.col(order_col) / block)
     t = df.select("*", blk.alias("_blk"))
-    inside = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     t = t.select("*", F.max(value_col).over(inside).alias("_in_block"))
-    per_block = t.groupBy("_blk").agg(F.max(value_col).alias("_blk_max"))
-    before = per_block.select(
-        "_blk",
-        F.max("_blk_max").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
-    )
-    joined = t.join(before, "_blk")
+    per_block = t.groupBy(*keys, "_blk").agg(F.max(value_col).alias("_blk_max"))
+    prior = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_block.select(*keys, "_blk", F.max("_blk_max").over(prior).alias("_prior"))
+    joined = t.join(before, [*keys, "_blk"])
     best = F.greatest(F.col("_in_block"), F.col("_prior"))
     return joined.select(*df.columns, best.alias(out_col))
 
