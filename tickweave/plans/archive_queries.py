@@ -58,10 +58,11 @@ def backfill_quotes(spark: SparkSession, rows: DataFrame, table: str, new_table:
     """Append archived quote rows to ``table`` (partitioned by Instrument),
     skipping elements already stored.
 
-    An element is identified by ``(file_name, pos)``; existing keys are read
-    only for the files being backfilled (a broadcast list bounded by the
-    number of files), so re-running appends nothing and rows written by
-    other jobs into the same instrument folders are never touched.
+    An element is identified by ``(file_name, pos)``; only stored keys of the
+    files being backfilled are compared (a semi-join on file name, which
+    adaptive execution broadcasts when the file list turns out small), so
+    re-running appends nothing and rows written by other jobs into the same
+    instrument folders are never touched.
     ``new_table`` skips looking for stored rows in a table not yet written.
     """
     stored = None
@@ -72,7 +73,7 @@ def backfill_quotes(spark: SparkSession, rows: DataFrame, table: str, new_table:
             stored = None
     new_rows = rows
     if stored is not None:
-        files = F.broadcast(rows.select("file_name").distinct())
+        files = rows.select("file_name").distinct()
         known = stored.join(files, "file_name", "left_semi")
         new_rows = rows.join(known, ["file_name", "pos"], "left_anti")
     (new_rows.withColumn(PARTITION_COL, F.col("Instrument"))
