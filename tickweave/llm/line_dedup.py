@@ -101,7 +101,8 @@ def repeated_lines(docs: DataFrame, min_length: int, min_docs: int) -> DataFrame
 
     Only lines that the filter suspects of occurring in two documents are
     shuffled, as keys of 16 bytes.  Their documents are counted exactly, and
-    the one with the largest id keeps the line.
+    the one with the largest id keeps the line.  The counts are written out
+    before the join, so that Spark can split a line that very many hold.
     """
     twice: Broadcast = docs.sparkSession.sparkContext.broadcast(seen_twice(docs.select("text"), min_length))
 
@@ -116,7 +117,7 @@ def repeated_lines(docs: DataFrame, min_length: int, min_docs: int) -> DataFrame
     held = (docs.filter("doc_id is not null").select("doc_id", F.explode(suspected("text")).alias("line"))
             .distinct().checkpoint())
     keepers = (held.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-               .filter(F.col("documents") >= min_docs))
+               .filter(F.col("documents") >= min_docs).checkpoint())
     return (held.join(keepers, "line").filter("doc_id != keeper")
             .groupBy("doc_id").agg(F.collect_list("line").alias("line_keys")))
 
