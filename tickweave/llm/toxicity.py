@@ -41,7 +41,7 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
 
 
 class FtrlProximal:
-    """Online logistic regression with per-coordinate rates and L1/L2 penalties; index -1 is the bias."""
+    """Online logistic regression with per-coordinate rates and L1/L2 penalties; index -1 is the bias, free of L1."""
 
     def __init__(self) -> None:
         self.z = np.zeros((1 << FEATURE_BITS) + 1)
@@ -49,7 +49,8 @@ class FtrlProximal:
 
     def weights(self, index: np.ndarray) -> np.ndarray:
         z, n = self.z[index], self.n[index]
-        shrunk = np.sign(z) * np.maximum(np.abs(z) - L1, 0)
+        bias = index % len(self.z) == len(self.z) - 1
+        shrunk = np.sign(z) * np.maximum(np.abs(z) - np.where(bias, 0, L1), 0)
         return -shrunk / ((BETA + np.sqrt(n)) / ALPHA + L2)
 
     def learn(self, index: np.ndarray, label: int) -> None:
@@ -70,7 +71,7 @@ def fit(sample: DataFrame) -> np.ndarray:
     the bias is so low that every score is 0.
     """
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = FtrlProximal(), False
+        model = FtrlProximal()
         for batch in batches:
             labels = batch["label"].to_pylist()
             for first, size, text, index in features(batch["text"]):
@@ -78,8 +79,7 @@ def fit(sample: DataFrame) -> np.ndarray:
                 parts = np.split(index[order], np.searchsorted(text[order], np.arange(1, size)))
                 for k, part in enumerate(parts):
                     model.learn(np.unique(part), labels[first + k])
-                    seen = True
-        weights = model.weights(np.arange(len(model.z))) if seen else np.append(np.zeros(1 << FEATURE_BITS), -99.0)
+        weights = model.weights(np.arange(len(model.z)))
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], names=["feature", "weight"])
 
@@ -89,6 +89,8 @@ def fit(sample: DataFrame) -> np.ndarray:
     learned = passes.mapInArrow(train, "feature long, weight double").toArrow()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     weights[learned["feature"].to_numpy()] = learned["weight"].to_numpy()
+    if not weights[-1]:
+        weights[-1] = -99.0
     return weights
 
 
