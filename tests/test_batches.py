@@ -66,24 +66,6 @@ def test_batch_ids_follow_arrival(spark):
     assert [(r.batch_id, r["count"]) for r in got] == [(0, 500), (1, 500), (2, 234)]
 
 
-def test_independent_streams_with_equal_batching_match_first_seen(spark):
-    import random
-    rng = random.Random(21)
-    base = ts("2026-03-02 09:00:00")
-    rows = []
-    for i in range(400):
-        inst = rng.choice(["EURUSD.LQX", "USDJPY.LQX"])
-        t = base + dt.timedelta(seconds=20 * i + rng.choice([0, 0, -300]))
-        rows.append((inst, t, i // 40, f"{1 + rng.random() / 100:.5f}"))
-    ticks = spark.createDataFrame(rows, "Instrument string, AskTime timestamp, batch_id bigint, Ask string") \
-        .withColumn("Ask", F.col("Ask").cast("decimal(18,8)"))
-    first_seen = signals.decisions_from_pairs(batches.first_seen_pairs(ticks, 12, 3)).where("decision IS NOT NULL")
-    streams = batches.independent_span_pairs(ticks, ticks, 12, 3).where("decision IS NOT NULL")
-    a = sorted((r.Instrument, r.minute, r.decision) for r in first_seen.collect())
-    b = sorted((r.Instrument, r.minute, r.decision) for r in streams.collect())
-    assert a and a == b
-
-
 def test_positions_by_group(spark):
     from tickweave.operators.ordering import positions_by_group
     rows = [(g, f"k{(g * 7 + i) % 5}{i}") for g in range(0, 50, 3) for i in range(g % 4 + 1)]

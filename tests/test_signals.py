@@ -132,3 +132,12 @@ def test_hot_instrument_is_pre_aggregated_per_minute(spark):
     assert plan.count("json_tuple") == 1
     key_line = plan[exchange:plan.index("\n", exchange)]
     assert key_line.count(",") >= 2  # instrument and minute
+
+
+def test_job_without_a_crossover_stores_no_decisions(spark, tmp_path):
+    from tests.helpers import envelopes, quote_body
+    from tickweave.plans.signal_queries import run_crossover_job
+    flat = envelopes(spark, [quote_body("EURUSD.LQX", f"2026-03-02 09:{m:02d}:00", "1.10000") for m in range(30)])
+    stored = run_crossover_job(spark, flat, "desk", 6, 3, "EURUSD.LQX", str(tmp_path / "averages"),
+                               str(tmp_path / "decisions"))
+    assert stored.count() == 0

@@ -49,3 +49,20 @@ def test_backfill_adds_nothing_on_rerun(spark):
     backfill_quotes(spark, rows, table)
     back = spark.read.parquet(table).select("file_name", "pos", "Instrument")
     assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_heavy_partition_value_is_split_over_many_tasks(spark, tmp_path):
+    from tickweave.sinks import write_partitioned
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "64k")
+    try:
+        rows = spark.range(0, 400_000, 1, 16).selectExpr("id", "uuid() AS note", "'ok' AS status")
+        write_partitioned(rows, str(tmp_path / "out"), ["status"])
+    finally:
+        spark.conf.unset(setting)
+    assert len(list((tmp_path / "out" / "status=ok").glob("part-*.parquet"))) > 8
+
+
+def test_merging_nothing_gives_an_empty_table(spark, tmp_path):
+    none = spark.createDataFrame([], "k string, v int")
+    assert merge_versioned(spark, str(tmp_path / "t"), none, ["k"], [F.col("v")]).collect() == []

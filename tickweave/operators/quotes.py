@@ -134,24 +134,29 @@ def typed_numbers(quotes: DataFrame, keep: Sequence[str] = ("partition", "sequen
     return quotes.select(*keep, *prices, *counts)
 
 
-def quote_status(messages: DataFrame) -> DataFrame:
+def quote_status(messages: DataFrame, with_rejected: bool = False) -> DataFrame:
     """Classify each message as 'ok' or by its first defect.
 
     Order of checks: 'empty' (null or blank body), 'bad_json' (not a JSON
-    object), 'no_instrument', 'bad_time', 'bad_price', else 'ok'.
+    object in valid UTF-8), 'no_instrument', 'bad_time', 'bad_price', else
+    'ok'.  ``with_rejected`` adds the ``offset`` and ``body`` of messages that
+    are not ok.
     """
-    df = messages.select("partition", "sequenceNumber", "enqueuedTime", decode_utf8("body").alias("_text"))
-    df = df.select("partition", "sequenceNumber", "enqueuedTime", "_text", quote_fields(F.col("_text"), TICK_FIELDS))
+    kept = ["partition", "sequenceNumber", "enqueuedTime", *(["offset"] if with_rejected else []), "body"]
+    df = messages.select(*kept, decode_utf8("body").alias("_text"))
+    df = df.select(*kept, "_text", quote_fields(F.col("_text"), TICK_FIELDS))
     t = F.col("_text")
     status = (
         F.when(t.isNull() | (F.btrim(t, F.lit(" \t\r\n")) == ""), "empty")
-        .when(~is_json_object(t), "bad_json")
+        .when(~is_json_object(t) | ~F.is_valid_utf8(F.col("body").cast("string")), "bad_json")
         .when(F.col("Instrument").isNull() | (F.col("Instrument") == ""), "no_instrument")
         .when(strict_timestamp("AskTime").isNull(), "bad_time")
         .when(~decimal_number_text("Ask"), "bad_price")
         .otherwise("ok")
     )
-    return df.select("partition", "sequenceNumber", "enqueuedTime", status.alias("status"))
+    df = df.withColumn("status", status)
+    rejected = [F.when(F.col("status") != "ok", F.col(c)).alias(c) for c in ("offset", "body") if with_rejected]
+    return df.select("partition", "sequenceNumber", "enqueuedTime", "status", *rejected)
 
 
 def dedup_events(messages: DataFrame) -> DataFrame:

@@ -36,16 +36,21 @@ def _replay(spark: SparkSession, folder: str, amount: int | None) -> tuple[DataF
     return published, sent, failed
 
 
+def _replay_all_or_fail(spark: SparkSession, folder: str, amount: int | None) -> DataFrame:
+    published, _, failed = _replay(spark, folder, amount)
+    if failed:
+        raise RuntimeError("the replayed messages could not all be sent")
+    return published
+
+
 def archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the first 1000 archived records; return what was published."""
-    published, _, _ = _replay(spark, folder, REPLAY_AMOUNT)
-    return published
+    return _replay_all_or_fail(spark, folder, REPLAY_AMOUNT)
 
 
 def archive_replay_full(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every archived record in file order; return what was published."""
-    published, _, _ = _replay(spark, folder, None)
-    return published
+    return _replay_all_or_fail(spark, folder, None)
 
 
 def replay_publish_report(spark: SparkSession, folder: str) -> DataFrame:

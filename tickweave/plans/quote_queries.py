@@ -42,10 +42,11 @@ def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
     # Copies of an event are equal in every column, so they classify alike:
     # classifying first lets the de-duplication shuffle carry only the small
     # status rows instead of message bodies.
-    status = quotes.dedup_events(quotes.quote_status(messages(spark, folder)))
+    # The body and offset stay with messages that go to quarantine only.
+    status = quotes.dedup_events(quotes.quote_status(messages(spark, folder), with_rejected=True))
     classified = shared_folder(spark, "quote_status")
     write_partitioned(status, classified, ["status"])
-    written = spark.read.parquet(classified)
+    written = spark.read.schema(status.schema).parquet(classified)
     write_partitioned(written.where(F.col("status") != "ok"), shared_folder(spark, "quote_quarantine"), ["status"])
     return written.select("partition", "sequenceNumber", "enqueuedTime", "status")
 
@@ -64,10 +65,10 @@ def raw_message_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = messages(spark, folder)
     target = shared_folder(spark, "raw_message_archive")
-    write_partitioned(raw.withColumn("enqueued_date", utc_date("enqueuedTime")), target,
-                      ["enqueued_date", "partition"])
-    back = spark.read.parquet(target)
-    return back.groupBy("enqueued_date", F.col("partition").cast("string").alias("partition")).agg(
+    dated = raw.withColumn("enqueued_date", utc_date("enqueuedTime"))
+    write_partitioned(dated, target, ["enqueued_date", "partition"])
+    back = spark.read.schema(dated.schema).parquet(target)
+    return back.groupBy("enqueued_date", "partition").agg(
         F.count("*").alias("message_count"),
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("body_bytes"),
     )

@@ -108,7 +108,8 @@ def run_crossover_job(spark: SparkSession, quote_messages: DataFrame, user: str,
         F.lit(user).alias("userID"), "decision")
     write_batch(typed.drop("decision"), averages_path, batch_id)
     write_batch(typed.where(F.col("decision").isNotNull()), decisions_path, batch_id)
-    return spark.read.parquet(decisions_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+    stored = spark.read.schema(typed.schema.add("batch_id", "long")).parquet(decisions_path)
+    return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def crossover_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,22 +181,6 @@ def first_seen_signals(spark: SparkSession, folder: str) -> DataFrame:
     return signals.pair_columns(decided, extra=("decision", "batch_id"))
 
 
-# The fast-span stream starts this many events after the slow one, so its
-# 500-event batches end at different messages.
-FAST_STREAM_PHASE = 5
-
-
-def independent_span_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """Decisions as the live job makes them from two separately batched span
-    streams (slow: batches of 500 from the first event; fast: batches of 500
-    shifted by 5 events), polled one element per queue per step."""
-    usable = batched_ticks(spark, folder)
-    slow_ticks = usable.withColumn("batch_id", (F.col("arrival") / BATCH_SIZE).cast("bigint"))
-    fast_ticks = usable.withColumn("batch_id", ((F.col("arrival") + FAST_STREAM_PHASE) / BATCH_SIZE).cast("bigint"))
-    decided = batches.independent_span_pairs(slow_ticks, fast_ticks, SLOW, FAST).where(F.col("decision").isNotNull())
-    return signals.pair_columns(decided, extra=("decision", "poll_step"))
-
-
 def in_order_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Average pairs marked by whether they arrive after a newer pair of the instrument."""
     return signals.in_order_pairs(ticks(spark, folder, keep=("enqueuedTime",)), SLOW, FAST)

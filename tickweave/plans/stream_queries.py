@@ -23,28 +23,17 @@ from tickweave.streaming import signals as stream_signals
 from tickweave.operators.quotes import valid_ticks
 from tickweave.streaming.runner import DRAIN_TRIGGER, drain, stop_after
 
-RESTART_AFTER_BATCHES = 3
+RESTART_AFTER_BATCHES = 2
 
 
 def replay_topic(spark: SparkSession, folder: str, table: str, end_markers: bool = False) -> tuple[str, object]:
     """Publish ``table`` as an ordered file topic; return its path and schema."""
-    topic, schema, _ = replay_topic_files(spark, folder, table, end_markers)
-    return topic, schema
-
-
-def replay_topic_files(spark: SparkSession, folder: str, table: str, end_markers: bool = False):
-    """Like :func:`replay_topic`, also returning the number of data files."""
     source = read_table(spark, folder, table)
     topic = shared_folder(spark, f"{table}_topic")
-    files = publish_ordered(source, topic, ARRIVAL_ORDER, BATCH_SIZE)
+    publish_ordered(source, topic, ARRIVAL_ORDER, BATCH_SIZE)
     if end_markers:
         append_end_markers(spark, topic, source.schema)
-    return topic, source.schema, files
-
-
-def restart_point(files: int) -> int:
-    """Batches to commit before stopping a restart run: about half the topic."""
-    return max(1, min(RESTART_AFTER_BATCHES, files // 2))
+    return topic, source.schema
 
 
 def _stream(spark: SparkSession, topic: str, schema) -> DataFrame:
@@ -62,11 +51,11 @@ def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The quote ingest stopped after some batches and resumed from its checkpoint."""
-    topic, schema, files = replay_topic_files(spark, folder, "quote_messages")
+    topic, schema = replay_topic(spark, folder, "quote_messages")
     out = shared_folder(spark, "quote_table")
     checkpoint = f"{out}-checkpoint"
     first = ingest.start_quote_ingest(_stream(spark, topic, schema), out, checkpoint, {"processingTime": "0 seconds"})
-    stop_after(first, restart_point(files))
+    stop_after(first, RESTART_AFTER_BATCHES)
     drain(ingest.start_quote_ingest(_stream(spark, topic, schema), out, checkpoint, DRAIN_TRIGGER))
     return ingest.read_quote_table(spark, out)
 
@@ -97,11 +86,11 @@ def post_users_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_users_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The post user stream written to a table, stopped and resumed from its checkpoint."""
-    topic, schema, files = replay_topic_files(spark, folder, "post_messages")
+    topic, schema = replay_topic(spark, folder, "post_messages")
     out = shared_folder(spark, "post_users")
     checkpoint = f"{out}-checkpoint"
     first = posts.start_user_table(_stream(spark, topic, schema), out, checkpoint, {"processingTime": "0 seconds"})
-    stop_after(first, restart_point(files))
+    stop_after(first, RESTART_AFTER_BATCHES)
     drain(posts.start_user_table(_stream(spark, topic, schema), out, checkpoint, DRAIN_TRIGGER))
     return spark.read.parquet(out).select("id", "username", "name", "created_at")
 
@@ -147,7 +136,7 @@ def stream_average_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _signal_job(spark: SparkSession, folder: str, restart: bool) -> DataFrame:
     """Run the keyed-state crossover stream, optionally restarting it mid-stream."""
-    topic, schema, files = replay_topic_files(spark, folder, "quote_messages", end_markers=True)
+    topic, schema = replay_topic(spark, folder, "quote_messages", end_markers=True)
     out = shared_folder(spark, "crossover_stream")
     averages_table, decisions_table, checkpoint = f"{out}/averages", f"{out}/decisions", f"{out}/checkpoint"
 
@@ -156,7 +145,7 @@ def _signal_job(spark: SparkSession, folder: str, restart: bool) -> DataFrame:
                                                   decisions_table, checkpoint, delay_minutes=WATERMARK_DELAY_MINUTES,
                                                   trigger=trigger)
     if restart:
-        stop_after(run({"processingTime": "0 seconds"}), restart_point(files) * 2 if files >= 4 else 1)
+        stop_after(run({"processingTime": "0 seconds"}), RESTART_AFTER_BATCHES)
     drain(run(DRAIN_TRIGGER))
     return stream_signals.read_decisions(spark, decisions_table)
 

@@ -34,11 +34,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
     """Write ``df`` into folders by ``partition_cols``.
 
     Rows are clustered by the partition columns first so each task writes
-    few files; a random component in the clustering key keeps one heavy
-    partition value from landing in a single task.
+    few files; adaptive execution splits a heavy partition value over as many
+    tasks as its size asks for.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8))
-    (df.repartition(*[F.col(c) for c in partition_cols], spread)
+    (df.hint("rebalance", *partition_cols)
        .write.mode(mode).format(fmt).partitionBy(*partition_cols).save(path))
 
 
@@ -79,7 +78,7 @@ def merge_versioned(spark: SparkSession, path: str, updates: DataFrame, key: Seq
         .select(*key, *[F.col("_row")[c].alias(c) for c in others])
     merged.withColumn(VERSION_COL, F.lit(version + 1)).write.mode("append").partitionBy(VERSION_COL).parquet(path)
     newest, _ = current_version(spark, path)
-    return newest
+    return merged if newest is None else newest
 
 
 def publish(df: DataFrame, value_col: str, fmt: str = "text", path: str | None = None,

@@ -9,21 +9,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
     Parquet keeps the scan columnar: later projections are pruned into the
-    scan by Catalyst.  Parsing message bodies is CPU-bound, and a table
-    stored as few row groups scans as few tasks; when the scan has fewer
-    partitions than ``min_partitions`` (default: the session's parallelism)
-    its rows are spread round-robin first.  Large inputs already scan as
-    many splits and are left as they are.
+    scan by Catalyst.  Tasks follow the stored splits at every size.
     """
-    df = spark.read.parquet(table_path(folder, name))
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    return spark.read.parquet(table_path(folder, name))
 
 
 def local_strings(spark: SparkSession, values, column: str = "word") -> DataFrame:
