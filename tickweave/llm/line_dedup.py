@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from tickweave.session import checkpoint_root
 
 BLANKS = b" \t\n\v\f\r"
-#: Bits of each Bloom filter (16 MB), its hash functions, and the bytes of the pieces in which filters are merged.
+#: Bits of each Bloom filter (16 MB) and its hash functions.
 FILTER_BITS = 1 << 27
 PROBES = 3
-PIECE_BYTES = 1 << 18
+#: Bytes of the pieces in which filters are merged: Spark hands a task 10,000 rows at once, which must fit its memory.
+PIECE_BYTES = 1 << 11
+#: Pieces that a task gives out at once.
+PIECES_OUT = 256
 
 
 def line_keys(text: bytes, min_length: int) -> list[bytes]:
@@ -63,9 +66,9 @@ class SeenTwice:
 def seen_twice(text: DataFrame, min_length: int) -> np.ndarray:
     """The Bloom filter of keys that two or more rows of ``text (text)`` hold.
 
-    Each task fills filters for its rows.  Their pieces are merged one after
-    another by the task that owns the piece, so memory and the result have
-    the filters' fixed size for any input.
+    Each task fills filters for its rows and gives out the pieces that have
+    bits.  They are merged one after another by the task that owns the piece,
+    so memory and the result have the filters' fixed size for any input.
     """
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = SeenTwice()
@@ -75,25 +78,35 @@ def seen_twice(text: DataFrame, min_length: int) -> np.ndarray:
                 keys += {key for key in line_keys(value.as_py() or b"", min_length) if key}
             if keys:
                 seen.add(keys)
-        for piece in range(0, FILTER_BITS // 8, PIECE_BYTES):
-            once, twice = (part[piece:piece + PIECE_BYTES].tobytes() for part in (seen.once, seen.twice))
-            yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "once": [once], "twice": [twice]})
+        once, twice = seen.once.reshape(-1, PIECE_BYTES), seen.twice.reshape(-1, PIECE_BYTES)
+        filled = np.flatnonzero(once.any(axis=1))
+        for k in range(0, len(filled), PIECES_OUT):
+            pieces = filled[k:k + PIECES_OUT]
+            yield pa.RecordBatch.from_pydict({
+                "piece": pa.array(pieces.astype(np.int32)),
+                "once": [once[piece].tobytes() for piece in pieces],
+                "twice": [twice[piece].tobytes() for piece in pieces]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        merged: dict[int, np.ndarray] = {}
         for batch in batches:
-            for piece, *parts in zip(*(column.to_pylist() for column in batch.columns)):
-                once, twice = (np.frombuffer(part, np.uint8) for part in parts)
-                if piece in merged:
-                    before, before_twice = merged[piece]
-                    once, twice = before | once, before_twice | twice | (before & once)
-                merged[piece] = once, twice
+            for piece, *parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                once, twice = (np.frombuffer(part.as_buffer(), np.uint8) for part in parts)
+                if piece not in merged:
+                    merged[piece] = np.zeros((2, PIECE_BYTES), np.uint8)
+                before, before_twice = merged[piece]
+                before_twice |= twice | (before & once)
+                before |= once
         for piece, (_, twice) in merged.items():
-            yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "twice": [twice.tobytes()]})
+            if twice.any():
+                yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "twice": [twice.tobytes()]})
 
     pieces = (text.mapInArrow(fill, "piece int, once binary, twice binary").repartition("piece")
-              .mapInArrow(merge, "piece int, twice binary").toArrow().sort_by("piece"))
-    return np.frombuffer(b"".join(pieces["twice"].to_pylist()) or bytes(FILTER_BITS // 8), np.uint8)
+              .mapInArrow(merge, "piece int, twice binary").toArrow())
+    whole = np.zeros((FILTER_BITS // 8 // PIECE_BYTES, PIECE_BYTES), np.uint8)
+    for piece, twice in zip(*(column.to_pylist() for column in pieces.columns)):
+        whole[piece] = np.frombuffer(twice, np.uint8)
+    return whole.ravel()
 
 
 def repeated_lines(docs: DataFrame, min_length: int, min_docs: int) -> DataFrame:
