@@ -136,7 +136,8 @@ def test_byte_bpe_equals_the_rank_encoder_and_round_trips(docs):
     rows = (docs.select("text", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
             .select("*", byte_bpe.decode(F.col("ids"), vocabulary).alias("back"),
                     byte_bpe.token_offsets(F.col("ids"), vocabulary).alias("offsets"),
-                    byte_bpe.decode_text(F.slice("ids", 1, 1), vocabulary).alias("first")).collect())
+                    byte_bpe.decode_text(F.slice("ids", 1, 1), vocabulary).alias("first"),
+                    byte_bpe.round_trip(F.col("text"), vocabulary).alias("both")).collect())
     for row in rows:
         text = row.text or ""
         if len(text) < 50_000:
@@ -144,6 +145,7 @@ def test_byte_bpe_equals_the_rank_encoder_and_round_trips(docs):
             assert [offset.char for offset in row.offsets] == exact.decode_with_offsets(row.ids)[1]
         assert bytes(row.back).decode() == text
         assert row.first == exact.decode(row.ids[:1])
+        assert (row.both.token_ids, row.both.text) == (row.ids, text)
 
 
 def labelled(spark, folder):

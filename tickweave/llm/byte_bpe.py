@@ -6,7 +6,7 @@ import base64
 import json
 import os
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 #: How text is split before merging: contractions, words, numbers and marks with one leading space, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Text encoded in one call, and pieces whose ids a task remembers.
+#: Text encoded in one call, and pieces whose ids a worker remembers.
 CALL_CHARS = 1 << 16
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def byte_characters() -> list[str]:
@@ -70,45 +70,68 @@ def read_ranks(path: str) -> Vocabulary:
     }), tokens)
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Token ids of each text, as ``array<int>``; null and empty texts have none.
+class Encoder:
+    """Encodes texts piece by piece and remembers the ids of recent pieces.
 
     Texts are cut before each single space that a visible character follows,
     where a token always starts.  Each distinct piece is encoded once, in
     batches, so long texts and texts of rare words take bounded memory.
     """
-    definition = vocabulary.definition
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    boundary = re.compile(r"(?<=\S)(?= \S)")
+
+    def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
-        boundary = re.compile(r"(?<=\S)(?= \S)")
-        known: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, pieces: list[str]) -> None:
+        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, np.int32).tobytes()
+
+    def ids(self, text: str) -> bytes:
+        """The text's token ids as 32-bit integers."""
+        pieces = self.boundary.split(text)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        call, size = [], 0
+        for piece in set(pieces).difference(self.known):
+            call.append(piece)
+            size += len(piece)
+            if size >= CALL_CHARS:
+                self.learn(call)
+                call, size = [], 0
+        self.learn(call)
+        return b"".join(map(self.known.__getitem__, pieces))
 
-        def learn(pieces: list[str]) -> None:
-            for piece, found in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, np.int32).tobytes()
 
-        for texts in batches:
-            encoded = []
-            for value in texts:
-                pieces = boundary.split(value.as_py() or "")
-                if len(known) > REMEMBERED:
-                    known.clear()
-                call, size = [], 0
-                for piece in set(pieces).difference(known):
-                    call.append(piece)
-                    size += len(piece)
-                    if size >= CALL_CHARS:
-                        learn(call)
-                        call, size = [], 0
-                learn(call)
-                encoded.append(b"".join(map(known.__getitem__, pieces)))
-            offsets = np.array(list(accumulate((len(part) // 4 for part in encoded), initial=0)), np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder that all tasks of a worker process share."""
+    return Encoder(definition)
+
+
+def encode_texts(texts: pa.Array, definition: str) -> pa.ListArray:
+    shared = encoder(definition)
+    encoded = [shared.ids(value.as_py() or "") for value in texts]
+    offsets = np.array(list(accumulate((len(part) // 4 for part in encoded), initial=0)), np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+
+
+def token_bytes(lists: pa.Array, tokens: list[bytes]) -> list[bytes]:
+    """The joined bytes of each list's tokens; a null list has none."""
+    return [b"".join(map(tokens.__getitem__, value.values.to_numpy() if value.is_valid else ())) for value in lists]
+
+
+def encode(text: Column, vocabulary: Vocabulary) -> Column:
+    """Token ids of each text, as ``array<int>``; null and empty texts have none."""
+    definition = vocabulary.definition
+
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        return encode_texts(texts, definition)
 
     return ids(text)
 
@@ -123,8 +146,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(tokens.__getitem__, value.values.to_numpy() if value.is_valid else ()))
-                         for value in lists], pa.binary())
+        return pa.array(token_bytes(lists, tokens), pa.binary())
 
     return joined(ids)
 
@@ -135,12 +157,28 @@ def decode_text(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def joined(lists: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(tokens.__getitem__, value.values.to_numpy() if value.is_valid else ()))
-                         .decode(errors="replace") for value in lists], pa.string())
+        return pa.array([text.decode(errors="replace") for text in token_bytes(lists, tokens)], pa.string())
 
     return joined(ids)
 
 
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """``struct(token_ids, text)``: a text's token ids and the text that they decode to.
+
+    Both come from one pass, which needs half the Python processes that
+    :func:`encode` and :func:`decode_text` take together.
+    """
+    definition, tokens = vocabulary
+
+    @F.arrow_udf("token_ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, definition)
+        decoded = [text.decode(errors="replace") for text in token_bytes(ids, tokens)]
+        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], names=["token_ids", "text"])
+
+    return both(text)
+
+
 def token_offsets(ids: Column, vocabulary: Vocabulary) -> Column:
     """Where each token starts in the encoded text: ``array<struct<byte int, char int>>``.
 
