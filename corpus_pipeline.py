@@ -61,9 +61,9 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     ``token_ids`` and ``n_tokens``.
     """
     vocabulary = byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", byte_bpe.encode(F.col("text"), vocabulary).alias("token_ids"))
-    return encoded.select("doc_id", "lang", "source", byte_bpe.decode_text(F.col("token_ids"), vocabulary).alias("text"),
-                          "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    encoded = docs.select("doc_id", "lang", "source", byte_bpe.round_trip(F.col("text"), vocabulary).alias("coded"))
+    return encoded.select("doc_id", "lang", "source", "coded.text", "coded.token_ids",
+                          F.size("coded.token_ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
