@@ -29,6 +29,15 @@ def test_ingest_three_quotes(spark):
     assert len(rows) == 3 and rows[2].BidTime == "2021-05-12 10:32:20"
 
 
+def test_ordered_topic_files_follow_arrival_order(spark):
+    topic = shared_folder(spark, "test_ordered_topic")
+    messages = spark.range(0, 5_030, 1, 7).select((F.col("id") * 37 % 5_030).alias("place"))
+    assert publish_ordered(messages, topic, ["place"], 100) == 51
+    files = (spark.read.parquet(topic).groupBy(F.col("_metadata.file_modification_time").alias("dated"))
+             .agg(F.min("place").alias("first"), F.max("place").alias("last")).orderBy("dated").collect())
+    assert [(row["first"], row["last"]) for row in files] == [(k, min(k + 99, 5_029)) for k in range(0, 5_030, 100)]
+
+
 def market(spark, n=900, seed=5):
     import random
     rng = random.Random(seed)
@@ -52,7 +61,8 @@ def test_stream_signals_equal_batch_over_kept_ticks_with_restart(spark):
 
     def run(trigger):
         return stream_signals.start_crossover_job(read_file_topic(spark, topic, ENVELOPE_SCHEMA), 20, 5, "u",
-                                                  out + "/a", out + "/d", out + "/cp", trigger=trigger)
+                                                  out + "/a", out + "/d", out + "/cp", trigger=trigger,
+                                                  end_markers=True)
     stop_after(run({"processingTime": "0 seconds"}), 4)
     drain(run(DRAIN_TRIGGER))
     streamed = stream_signals.read_decisions(spark, out + "/d")

@@ -1,22 +1,24 @@
 """Streaming queries run as bounded replays of the stored message tables.
 
-Each query publishes its table into an ordered file topic (500 events per
-file, arrival order), runs the streaming job over it with an
-``availableNow`` trigger (one file per micro-batch), and returns what the
-job's sink holds once the stream is drained.  Restart queries stop the job
-after some committed batches and start it again on the same checkpoint.
+Jobs that take messages in any order stream the stored files themselves.
+Where batches of 500 events matter, the table is first published as a file
+topic, in arrival order if the job's result depends on it.  Each job runs
+with an ``availableNow`` trigger and the query returns what its sink holds
+once the stream is drained.  Restart queries stop the job after some
+committed batches and start it again on the same checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickweave.operators import averages, signals
+from tickweave.operators import averages
 from tickweave.operators.batches import ARRIVAL_ORDER
 from tickweave.plans.signal_queries import SLIDE_SPAN, SLOW, FAST, USER, WATERMARK_DELAY_MINUTES, BATCH_SIZE
 from tickweave.sinks import shared_folder
 from tickweave.sources import read_table
-from tickweave.sources.file_topic import publish_ordered, read_file_topic, append_end_markers
+from tickweave.sources.file_topic import append_end_markers, publish, publish_ordered, read_file_topic
+from tickweave.sources.tables import stream_table
 from tickweave.streaming import archive, ingest, posts
 from tickweave.streaming import averages as stream_averages
 from tickweave.streaming import signals as stream_signals
@@ -26,11 +28,15 @@ from tickweave.streaming.runner import DRAIN_TRIGGER, drain, stop_after
 RESTART_AFTER_BATCHES = 2
 
 
-def replay_topic(spark: SparkSession, folder: str, table: str, end_markers: bool = False) -> tuple[str, object]:
-    """Publish ``table`` as an ordered file topic; return its path and schema."""
+def replay_topic(spark: SparkSession, folder: str, table: str, ordered: bool = False,
+                 end_markers: bool = False) -> tuple[str, object]:
+    """Publish ``table`` as a file topic; return its path and schema."""
     source = read_table(spark, folder, table)
     topic = shared_folder(spark, f"{table}_topic")
-    publish_ordered(source, topic, ARRIVAL_ORDER, BATCH_SIZE)
+    if ordered:
+        publish_ordered(source, topic, ARRIVAL_ORDER, BATCH_SIZE)
+    else:
+        publish(source, topic, BATCH_SIZE)
     if end_markers:
         append_end_markers(spark, topic, source.schema)
     return topic, source.schema
@@ -43,9 +49,9 @@ def _stream(spark: SparkSession, topic: str, schema) -> DataFrame:
 
 def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every quote message into a parsed quote table partitioned by instrument."""
-    topic, schema = replay_topic(spark, folder, "quote_messages")
+    messages = stream_table(spark, folder, "quote_messages")
     out = shared_folder(spark, "quote_table")
-    drain(ingest.start_quote_ingest(_stream(spark, topic, schema), out, f"{out}-checkpoint", DRAIN_TRIGGER))
+    drain(ingest.start_quote_ingest(messages, out, f"{out}-checkpoint", DRAIN_TRIGGER))
     return ingest.read_quote_table(spark, out)
 
 
@@ -62,7 +68,7 @@ def quote_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The micro-batch that delivered each quote message (at most 500 per batch)."""
-    topic, schema = replay_topic(spark, folder, "quote_messages")
+    topic, schema = replay_topic(spark, folder, "quote_messages", ordered=True)
     out = shared_folder(spark, "batch_ledger")
     drain(ingest.start_batch_ledger(_stream(spark, topic, schema), out, f"{out}-checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(out).select("partition", "sequenceNumber", "enqueuedTime", "batch_id")
@@ -70,9 +76,9 @@ def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_distinct_instruments(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct instrument names seen on the quote stream."""
-    topic, schema = replay_topic(spark, folder, "quote_messages")
+    messages = stream_table(spark, folder, "quote_messages")
     out = shared_folder(spark, "instruments")
-    drain(ingest.start_distinct_instruments(_stream(spark, topic, schema), out, f"{out}-checkpoint", DRAIN_TRIGGER))
+    drain(ingest.start_distinct_instruments(messages, out, f"{out}-checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(out).select("Instrument")
 
 
@@ -97,9 +103,8 @@ def post_users_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pane_job(spark: SparkSession, folder: str, snapshot, name: str) -> DataFrame:
     """Run a pane-snapshot stream over the quote topic; return the last snapshot."""
-    topic, schema = replay_topic(spark, folder, "quote_messages")
     out = shared_folder(spark, name)
-    ticks = valid_ticks(_stream(spark, topic, schema))
+    ticks = valid_ticks(stream_table(spark, folder, "quote_messages"))
     drain(stream_averages.start_pane_snapshots(ticks, snapshot, out, f"{out}-checkpoint", DRAIN_TRIGGER, name))
     return stream_averages.latest_snapshot(spark, out)
 
@@ -112,9 +117,8 @@ def stream_sliding_average(spark: SparkSession, folder: str) -> DataFrame:
 def stream_tumbling_average(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute averages kept as an update log: each batch writes only the
     minutes it changed; the newest row per (instrument, minute) wins."""
-    topic, schema = replay_topic(spark, folder, "quote_messages")
     out = shared_folder(spark, "minute_windows")
-    ticks = valid_ticks(_stream(spark, topic, schema))
+    ticks = valid_ticks(stream_table(spark, folder, "quote_messages"))
     drain(stream_averages.start_pane_updates(ticks, averages.tumbling_from_panes, out, f"{out}-checkpoint",
                                              DRAIN_TRIGGER, "minute_windows"))
     return stream_averages.latest_rows(spark, out, ["Instrument", "start"]).select(
@@ -127,23 +131,28 @@ def stream_current_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_average_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Slow and fast average pairs from one streaming pass over the quotes."""
-    def snapshot(panes: DataFrame) -> DataFrame:
-        return signals.pair_columns(signals.pane_pairs(panes, SLOW, FAST))
+    """Slow and fast average pairs from one streaming pass over the quotes.
 
-    return _pane_job(spark, folder, snapshot, "average_pairs")
+    Each batch recomputes only the pairs whose windows it changed; the newest
+    row per instrument and window end counts.
+    """
+    out = shared_folder(spark, "average_pairs")
+    ticks = valid_ticks(stream_table(spark, folder, "quote_messages"))
+    drain(stream_averages.start_pair_updates(ticks, SLOW, FAST, out, f"{out}-checkpoint", DRAIN_TRIGGER))
+    return stream_averages.latest_rows(spark, f"{out}/pairs", ["Instrument", "end"]).select(
+        "Instrument", "end", "slow_avg", "fast_avg")
 
 
 def _signal_job(spark: SparkSession, folder: str, restart: bool) -> DataFrame:
     """Run the keyed-state crossover stream, optionally restarting it mid-stream."""
-    topic, schema = replay_topic(spark, folder, "quote_messages", end_markers=True)
+    topic, schema = replay_topic(spark, folder, "quote_messages", ordered=True, end_markers=True)
     out = shared_folder(spark, "crossover_stream")
     averages_table, decisions_table, checkpoint = f"{out}/averages", f"{out}/decisions", f"{out}/checkpoint"
 
     def run(trigger):
         return stream_signals.start_crossover_job(_stream(spark, topic, schema), SLOW, FAST, USER, averages_table,
                                                   decisions_table, checkpoint, delay_minutes=WATERMARK_DELAY_MINUTES,
-                                                  trigger=trigger)
+                                                  trigger=trigger, end_markers=True)
     if restart:
         stop_after(run({"processingTime": "0 seconds"}), RESTART_AFTER_BATCHES)
     drain(run(DRAIN_TRIGGER))

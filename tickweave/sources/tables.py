@@ -18,6 +18,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the stored files of table ``name``, which all tasks read side by side.
+
+    File streams take a folder or a pattern.  The path is given as a pattern
+    that matches only itself, so that a table stored as one file works too.
+    """
+    path = table_path(folder, name)
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def local_strings(spark: SparkSession, values, column: str = "word") -> DataFrame:
     """A small local list of strings as a one-column table.
 

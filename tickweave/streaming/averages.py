@@ -76,9 +76,8 @@ def start_pair_updates(ticks: DataFrame, slow: int, fast: int, folder: str, chec
     Each micro-batch receives the panes it updated (update mode).  They are
     appended to a pane log partitioned by instrument and day; the pairs whose
     windows contain an updated minute are recomputed from the log, reading
-    only the affected instrument-days (a broadcast join on the partition
-    columns), and appended to a pair log.  A small log of each instrument's
-    first minute drives the warm-up: when an earlier minute arrives, the old
+    only the affected instrument-days (a join on the partition columns), and
+    appended to a pair log.  A small log of each instrument's first minute drives the warm-up: when an earlier minute arrives, the old
     first minute becomes a pair and is recomputed too.  Work per batch
     follows the batch, not the history; a replayed batch rewrites equal rows.
     """
@@ -113,13 +112,13 @@ def start_pair_updates(ticks: DataFrame, slow: int, fast: int, folder: str, chec
         days = touched.select("Instrument", F.explode(F.sequence(
             F.floor((F.col("minute") - longest + 1) / MINUTES_PER_DAY).cast("bigint"),
             F.floor((F.col("minute") + longest - 1) / MINUTES_PER_DAY).cast("bigint"))).alias("day")).distinct()
-        log = spark.read.parquet(panes_log).join(F.broadcast(days), ["Instrument", "day"])
+        log = spark.read.parquet(panes_log).join(days, ["Instrument", "day"])
         current = log.groupBy("Instrument", "minute").agg(
             F.max_by(F.struct("ask_sum", "ask_n"), "batch_id").alias("p")).select(
             "Instrument", "minute", "p.ask_sum", "p.ask_n")
         firsts = spark.read.parquet(firsts_log).groupBy("Instrument").agg(F.min("first_minute").alias("first"))
         sums = pane_pairs(current, slow, fast, warm_up=False)
-        pairs = sums.join(ends, ["Instrument", "minute"]).join(F.broadcast(firsts), "Instrument") \
+        pairs = sums.join(ends, ["Instrument", "minute"]).join(firsts, "Instrument") \
             .where(F.col("minute") > F.col("first"))
         write_batch(pair_columns(pairs), pairs_log, batch_id)
         upd.unpersist()
