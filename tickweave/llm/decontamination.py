@@ -65,8 +65,8 @@ def windows(benchmark: DataFrame) -> DataFrame:
             .groupBy("words").agg(F.collect_set(F.col("item_id").cast("long")).alias("items")))
 
 
-def passes(benchmark: DataFrame) -> Iterator[Phrases]:
-    """The benchmark's windows in groups of about ``PASS_WINDOWS``, each small enough for every task."""
+def passes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's windows as ``Phrases`` of about ``PASS_WINDOWS``, each small enough for every task."""
     found = windows(benchmark).persist()
     groups = max(1, -(-found.count() // PASS_WINDOWS))
     for group in range(groups):
@@ -77,7 +77,8 @@ def passes(benchmark: DataFrame) -> Iterator[Phrases]:
             window = [numbers.setdefault(word, len(numbers) + 1) for word in words.split()]
             lengths[len(window)].append(window)
             items[len(window)].append(owners)
-        yield Phrases(numbers, {n: np.array(lengths[n], np.int64) for n in lengths}, dict(items))
+        yield benchmark.sparkSession.sparkContext.broadcast(
+            (numbers, {n: np.array(lengths[n], np.int64) for n in lengths}, dict(items)))
     found.unpersist()
 
 
@@ -131,22 +132,26 @@ def search_shard(texts: list[bytes], before: list[dict | None], phrases: Phrases
     return [{"n_words": size, "spans": spans[k], "items": sorted(owners[k])} for k, size in enumerate(sizes)]
 
 
-def one_pass(text: Column, before: Column, phrases: Broadcast) -> Column:
-    """Add the findings of one group of windows to those ``before``, shard by shard."""
+def search_batch(texts: pa.Array, earlier: pa.Array, phrases: Broadcast) -> list[dict]:
+    """Add the findings of one group of windows to ``earlier`` ones, shard by shard."""
     table = word_bytes()
-
+    values = texts.fill_null("").cast(pa.binary())
+    shard = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False), dtype=np.int64) // SHARD_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(values)]
+    results = []
+    for start, end in zip(cuts, cuts[1:]):
+        results += search_shard(values[start:end].to_pylist(), earlier[start:end].to_pylist(),
+                                Phrases(*phrases.value), table)
+    return results
+
+
+def add_passages(text: Column, before: Column, phrases: Broadcast) -> Column:
+    """What was found ``before`` in each text, and the occurrences of one group of windows."""
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        values = texts.fill_null("").cast(pa.binary())
-        shard = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False), dtype=np.int64) // SHARD_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(values)]
-        results = []
-        for start, end in zip(cuts, cuts[1:]):
-            results += search_shard(values[start:end].to_pylist(), earlier[start:end].to_pylist(),
-                                    Phrases(*phrases.value), table)
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        return pa.array(results, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)),
-                                            ("items", pa.list_(pa.int64()))]))
+        return pa.array(search_batch(texts, earlier, phrases),
+                        pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.int64()))]))
 
     return search(text, before)
 
@@ -163,32 +168,37 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, column: str = "passages
     """
     found = F.lit(None).cast(FOUND)
     for phrases in passes(benchmark):
-        found = one_pass(F.col("text"), found, docs.sparkSession.sparkContext.broadcast(tuple(phrases)))
+        found = add_passages(F.col("text"), found, phrases)
     return docs.withColumn(column, found)
 
 
-def without_passages(text: Column, spans: Column) -> Column:
+def without_spans(text: bytes, spans: list[dict], table: bytes) -> bytes:
     """A text without the given spans of words; what stood around a span is joined by a line break."""
-    table = word_bytes()
+    places = [match.span() for match in re.finditer(rb"[^ ]+", text.translate(table))]
+    cuts = [(places[span["start"]][0], places[span["end"] - 1][1]) for span in spans]
+    begins, ends = [0, *(end for _, end in cuts)], [*(start for start, _ in cuts), len(text)]
+    return b"\n".join(text[a:b] for a, b in zip(begins, ends))
+
 
+def cut_passages(text: Column, before: Column, phrases: Broadcast) -> Column:
+    """Texts without what was found ``before`` and the last group of windows; null for texts that hold neither.
+
+    The last search and the cut share one Python process for each task.
+    """
     @F.arrow_udf("string")
-    def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        kept = []
-        for value, found in zip(texts.cast(pa.binary()), lists):
-            text, found = value.as_py(), found.as_py()
-            if found:
-                places = [match.span() for match in re.finditer(rb"[^ ]+", text.translate(table))]
-                cuts = [(places[span["start"]][0], places[span["end"] - 1][1]) for span in found]
-                begins, ends = [0, *(end for _, end in cuts)], [*(start for start, _ in cuts), len(text)]
-                text = b"\n".join(text[a:b] for a, b in zip(begins, ends))
-            kept.append(text)
-        return pa.array(kept, pa.binary()).cast(pa.string())
+    def cut(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        table = word_bytes()
+        found = search_batch(texts, earlier, phrases)
+        return pa.array([without_spans(value.as_py(), result["spans"], table) if result["spans"] else None
+                         for value, result in zip(texts.cast(pa.binary()), found)], pa.binary()).cast(pa.string())
 
-    return cut(text, spans)
+    return cut(text, before)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; other columns and clean texts stay as they are."""
-    found = find_passages(docs, benchmark, "_passages")
-    text = F.when(F.size("_passages.spans") > 0, without_passages(F.col("text"), F.col("_passages.spans")))
-    return found.withColumn("text", F.coalesce(text, "text")).drop("_passages")
+    *earlier, last = passes(benchmark)
+    found = F.lit(None).cast(FOUND)
+    for phrases in earlier:
+        found = add_passages(F.col("text"), found, phrases)
+    return docs.withColumn("text", F.coalesce(cut_passages(F.col("text"), found, last), "text"))
