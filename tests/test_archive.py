@@ -21,6 +21,14 @@ def test_scan_numbers_elements_in_file_order(spark):
     assert got[2][2] is None and got[3][2] == '"oops"'
 
 
+def test_repeated_keys_keep_the_file_and_trailing_text_voids_it(spark):
+    rows = [("twice.json", '[{"Ask": 1, "Ask": 2}, {"Ask": 3}]'), ("junk.json", '[{"Ask": 1}] junk'),
+            ("two.json", '[{"Ask": 1}][{"Ask": 2}]'), ("blank.json", '[{"Ask": 4}]\n ')]  # made up for the test
+    got = scan_json_arrays(spark.createDataFrame(rows, "file_name string, content string")).collect()
+    assert sorted((r.file_name, r.pos, json.loads(r.element)["Ask"]) for r in got) == [
+        ("blank.json", 0, 4), ("twice.json", 0, 2), ("twice.json", 1, 3)]
+
+
 def test_replay_order_limit_and_null_text(spark):
     msgs = archive.replay_messages(scan_json_arrays(files(spark)), limit=3).collect()
     assert [(r.file_name, r.pos) for r in msgs] == [("a.json", 0), ("b.json", 0), ("b.json", 1)]

@@ -63,6 +63,19 @@ def minute_start(minute) -> Column:
     return F.timestamp_micros(_col(minute) * MICROS_PER_MINUTE)
 
 
+def single_json(text) -> Column:
+    """The text when it is one JSON value, or null when more follows the value.
+
+    Spark's JSON functions stop reading after the first value.  An object
+    whose first closing brace ends the text stands alone; any other text must
+    be the only element of the array that brackets around it make.
+    """
+    text = _col(text)
+    flat = F.startswith(text, F.lit("{")) & (F.locate("}", text) == F.length(F.rtrim(text)))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(flat | alone, text)
+
+
 def is_json_object(text) -> Column:
-    """True when text is a JSON object (not an array, literal or broken text)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when text is a JSON object (not an array, literal or broken text) and nothing else."""
+    return F.json_object_keys(single_json(text)).isNotNull()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tickweave.functions import (
     decode_utf8, strict_timestamp, plain_decimal, plain_integer,
-    decimal_number_text, is_json_object,
+    decimal_number_text, is_json_object, single_json,
 )
 from tickweave.schemas import (
     QUOTE_FIELDS, TICK_FIELDS, PRICE_TYPE, QUOTE_TIME_FIELDS,
@@ -33,11 +33,17 @@ def quote_fields(text, fields: Sequence[str] = QUOTE_FIELDS) -> Column:
 
     Keys match exactly (case counts); a missing key or JSON null gives null;
     a JSON string gives its text, a bare number its number text; extra keys
-    are ignored; a null, empty, broken or non-object text gives all nulls.
+    are ignored; a null, empty, broken or non-object text gives all nulls,
+    and so does an object that other text follows.
     ``json_tuple`` is a generator, so filters on its outputs stay above it
     and each body is parsed once.
     """
-    return F.json_tuple(text, *fields).alias(*fields)
+    return F.json_tuple(single_json(text), *fields).alias(*fields)
+
+
+def body_texts(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and ``body_text``, decoded once however often later expressions use it."""
+    return messages.select(*keep, decode_utf8("body").alias("body_text"))
 
 
 def parse_quotes(messages: DataFrame, keep: Sequence[str] = ("partition", "sequenceNumber", "enqueuedTime"),
@@ -46,7 +52,7 @@ def parse_quotes(messages: DataFrame, keep: Sequence[str] = ("partition", "seque
 
     Malformed bodies are kept as all-null rows; nothing is trimmed or re-cased.
     """
-    return messages.select(*keep, quote_fields(decode_utf8("body"), fields))
+    return body_texts(messages, keep).select(*keep, quote_fields("body_text", fields))
 
 
 def filter_instruments(quotes: DataFrame, instruments: str | Iterable[str] | None) -> DataFrame:
@@ -77,7 +83,7 @@ def tick_fields(messages: DataFrame, instruments: str | Iterable[str] | None = L
     ``text_fields`` is also returned as ``<field>_text``, unchanged.
     """
     extra = [f for f in text_fields if f not in TICK_FIELDS]
-    raw = messages.select(*keep, quote_fields(decode_utf8("body"), [*TICK_FIELDS, *extra]))
+    raw = body_texts(messages, keep).select(*keep, quote_fields("body_text", [*TICK_FIELDS, *extra]))
     typed = raw.select(
         *keep,
         "Instrument",
