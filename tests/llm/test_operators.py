@@ -178,11 +178,32 @@ def test_quality_trees_tell_held_out_junk_from_prose(spark, data_dir, docs):
 
 
 def test_target_model_prefers_its_own_words(spark):
-    rows = [("red green blue " * 20, True), ("north south east " * 20, None), ("", False), (None, True)]
-    docs = spark.createDataFrame(rows, "text string, target boolean")
-    scores = docs.select(cross_entropy.score(docs, cross_entropy.fit(docs)).alias("s")).select("s.*").collect()
-    assert scores[0].difference < 0 < scores[1].difference and scores[0].n_words == 60
-    assert scores[2] == scores[3] == (0, 0, 0, 0)
+    docs = spark.createDataFrame([(1, "red green blue " * 20), (2, "north south east " * 20), (3, ""), (None, None)],
+                                 "doc_id long, text string")
+    scores = {row.doc_id: row[1:] for row in cross_entropy.score(docs, docs.filter("doc_id = 1")).collect()}
+    assert scores[1][3] < 0 < scores[2][3] and scores[1][0] == 60
+    assert scores[3] == scores[None] == (0, 0, 0, 0)
+
+
+def test_models_count_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "BLOCK_WORDS", 50_000)
+    chance = random.Random(3)
+    made = [[f"w{chance.randrange(40_000)}" for _ in range(5_000)] for _ in range(60)]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(made)], "doc_id long, text string")
+    losses = []
+    for texts in (made[:20], made):
+        words = Counter(word for text in texts for word in text)
+        pairs = Counter(pair for text in texts for pair in zip(text, text[1:]))
+        share, vocabulary = 20 / len(texts), len({word for text in made for word in text})
+
+        def loss(before, word):
+            joint, history = share * pairs[before, word], share * words[before] if before else 0
+            single = (share * words[word] + 1) / (100_001 + vocabulary)
+            return -np.log((joint + 20 * single) / (max(history, joint) + 20))
+
+        losses.append([np.mean([loss(*pair) for pair in zip([None, *text], text)]) for text in made])
+    found = cross_entropy.score(docs, docs.filter("doc_id < 20")).orderBy("doc_id").toPandas()
+    assert np.allclose(found[["target_loss", "background_loss"]].T, losses, rtol=1e-9)
 
 
 def test_captures_meet_the_entries_of_their_time(spark):
@@ -206,3 +227,4 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert decontamination.find_passages(none, benchmark).count() == 0
     assert decontamination.find_passages(docs, benchmark).filter("size(passages.items) > 0").count() == 0
     assert quality_rules.apply_rules(none).count() == 0
+    assert cross_entropy.score(none, none).count() == 0

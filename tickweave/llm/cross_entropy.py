@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,111 +15,141 @@ from tickweave.llm.word_hashes import hashed_words, mix
 
 #: Words that both models know, the most frequent ones; all others count as one unknown word.
 VOCABULARY = 1 << 16
-#: Counters of word pairs; pairs share counters by hash, which bounds the models' size for any corpus.
-PAIR_BITS = 21
 #: Weight of the single-word estimate, in observed pairs.
 SMOOTHING = 20.0
+#: Words of the texts that one task counts or scores together, on average.
+BLOCK_WORDS = 1 << 21
 
 
-class Models(NamedTuple):
-    """Counts of words and hashed word pairs; row 0 is the target, row 1 the background."""
+class Block(NamedTuple):
+    """The words of some texts, and the distinct keys under which they and their pairs are counted."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    pairs: np.ndarray
+    text: np.ndarray
+    follows: np.ndarray
+    keys: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
 
-    def losses(self, text: np.ndarray, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word after the one before it, under both models."""
-        single = (self.counts[:, word] + 1) / (self.counts.sum(axis=1, keepdims=True) + self.counts.shape[1])
-        before = np.roll(word, 1)
-        follows = text == np.roll(text, 1)
-        follows[:1] = False
-        joint = np.where(follows, self.pairs[:, pair], 0)
-        history = np.where(follows, self.counts[:, before], 0)
-        return -np.log((joint + SMOOTHING * single) / (np.maximum(history, joint) + SMOOTHING))
 
+def read_block(texts: pa.ChunkedArray, known: np.ndarray) -> Block:
+    """Find each word's text and key, the words that follow another in their text, and the keys of these pairs.
 
-def numbered(texts: pa.Array, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Words of texts as vocabulary numbers: first text, number of texts, each word's text, number and pair counter."""
-    for first, counts, hashes, _ in hashed_words(texts):
-        number = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-        number = np.where(words[number] == hashes, number, len(words)) if len(words) else np.zeros(len(hashes), int)
-        pair = mix(np.roll(number, 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + number.astype(np.uint64))
-        yield (first, len(counts), np.repeat(np.arange(len(counts)), counts), number,
-               (pair >> np.uint64(64 - PAIR_BITS)).astype(np.int64))
-
-
-def vocabulary(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all texts."""
+    ``keys`` is sorted, and ``word`` and ``pair`` are places in it.  Its first
+    key, 0, stands for all words together.
+    """
+    found = [(first + np.repeat(np.arange(len(counts)), counts), hashes)
+             for first, counts, hashes, _ in hashed_words(pa.concat_arrays([pa.array([], texts.type), *texts.chunks]))]
+    text = np.concatenate([np.zeros(0, np.int64), *[part for part, _ in found]])
+    word = np.concatenate([np.zeros(0, np.uint64), *[part for _, part in found]])
+    word = np.where(np.isin(word, known), word, np.uint64(1))
+    follows = np.flatnonzero(text[1:] == text[:-1]) + 1
+    pair = mix(word[follows - 1] * np.uint64(0x9E3779B97F4A7C15) + word[follows])
+    keys, places = np.unique(np.concatenate([np.zeros(1, np.uint64), word, pair]), return_inverse=True)
+    return Block(text, follows, keys, *np.split(places[1:], [len(word)]))
+
+
+def count_block(rows: pa.Table, ranges: int, known: np.ndarray) -> pa.Table:
+    """Count the keys of one block in its target texts and in all its texts, a row for each range of keys."""
+    block = read_block(rows["text"], known)
+    counts = np.zeros((2, len(block.keys)), np.int32)
+    for row, chosen in enumerate((in_target(rows)[block.text], np.ones(len(block.text), bool))):
+        counts[row] = np.bincount(np.concatenate([block.word[chosen], block.pair[chosen[block.follows]]]),
+                                  minlength=len(block.keys))
+        counts[row, 0] = chosen.sum()
+    spans = (block.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    cuts = np.flatnonzero(np.diff(spans)) + 1
+    return pa.table({
+        "range": spans[np.append(0, cuts)].astype(np.int64),
+        "block": pa.array([rows["block"][0].as_py()] * (len(cuts) + 1), pa.int64()),
+        "keys": pa.array([part.tobytes() for part in np.split(block.keys, cuts)], pa.binary()),
+        "counts": pa.array([part.tobytes() for part in np.split(counts, cuts, axis=1)], pa.binary()),
+    })
+
+
+def in_target(rows: pa.Table) -> np.ndarray:
+    """Whether each row's document is one of the target's, which the block's rows without text name."""
+    named = rows.filter(rows["names_target"])["doc_id"]
+    return pc.is_in(rows["doc_id"], value_set=named).to_numpy()
+
+
+def add_counts(rows: pa.Table) -> pa.Table:
+    """Add up one range of keys over all blocks, and give each block the sums of the keys it holds, in its order."""
+    keys = [np.frombuffer(part.as_py(), np.uint64) for part in rows["keys"]]
+    counts = np.concatenate([np.frombuffer(part.as_py(), np.int32).reshape(2, -1) for part in rows["counts"]], axis=1)
+    _, places = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.stack([np.bincount(places, row)[places] for row in counts]).astype(np.int64)
+    parts = np.split(sums, np.cumsum([len(part) for part in keys])[:-1], axis=1)
+    return pa.table({"block": rows["block"], "range": rows["range"],
+                     "sums": pa.array([part.tobytes() for part in parts], pa.binary())})
+
+
+def score_block(rows: pa.Table, counted: pa.Table, known: np.ndarray) -> pa.Table:
+    """Mean losses of one block's texts under both models, from the sums of the block's keys."""
+    block = read_block(rows["text"], known)
+    sums = np.concatenate([np.frombuffer(part.as_py(), np.int64).reshape(2, -1)
+                           for part in counted.sort_by("range")["sums"]], axis=1).astype(float)
+    # Smoothing weighs the same in both models only if they stand for equally many words.
+    sums[1] *= sums[0, 0] / max(sums[1, 0], 1)
+    result = [np.bincount(block.text, minlength=len(rows))]
+    for model in sums:
+        single = model[block.word]
+        joint, history = np.zeros((2, len(single)))
+        joint[block.follows] = model[block.pair]
+        history[block.follows] = single[block.follows - 1]
+        chance = (joint + SMOOTHING * (single + 1) / (model[0] + len(known) + 1)) / (np.maximum(history, joint) + SMOOTHING)
+        result.append(np.bincount(block.text, -np.log(chance), len(rows)) / np.maximum(result[0], 1))
+    scored = pa.table({"doc_id": rows["doc_id"], "n_words": result[0], "target_loss": result[1],
+                       "background_loss": result[2], "difference": result[1] - result[2]})
+    return scored.filter(pc.invert(rows["names_target"]))
+
+
+def vocabulary(docs: DataFrame) -> DataFrame:
+    """``(word, n)``: the hash of every word of the texts, and how often it occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [hashes for _, _, hashes, _ in hashed_words(batch.column(0))]
             words, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    words = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow())
-    return np.sort(words["word"].to_numpy().view(np.uint64))
-
-
-def fit(docs: DataFrame) -> Models:
-    """Count words and pairs of all ``docs (text, target)``: all of them for the background, the flagged for the target.
-
-    Both models have one vocabulary, one order and one smoothing, and the
-    background's counts are scaled to the size of the target's, so their
-    losses can be compared.  Tasks count whole partitions before anything is
-    shuffled.
-    """
-    words = vocabulary(docs)
-    size = len(words) + 1
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, size + (1 << PAIR_BITS)), np.int64)
-        for batch in batches:
-            flags = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
-            for first, n, text, word, pair in numbered(batch.column(0), words):
-                follows = text[1:] == text[:-1]
-                chosen = flags[first:first + n][text]
-                for row, of in enumerate((chosen, slice(None))):
-                    totals[row, :size] += np.bincount(word[of], minlength=size)
-                    second = pair[1:][follows & chosen[1:]] if row == 0 else pair[1:][follows]
-                    totals[row, size:] += np.bincount(second, minlength=1 << PAIR_BITS)
-        used = np.flatnonzero(totals[1])
-        for part in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, totals[:, part])],
-                                             ["counter", "target", "background"])
-
-    counted = (docs.select("text", "target").mapInArrow(count, "counter long, target long, background long")
-               .groupBy("counter").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-               .toArrow())
-    totals = np.zeros((2, size + (1 << PAIR_BITS)), np.float32)
-    for row, name in enumerate(("target", "background")):
-        totals[row, counted["counter"].to_numpy()] = counted[name].to_numpy()
-    # Smoothing weighs the same in both models only if they stand for equally many words.
-    totals[1] *= totals[0, :size].sum() / max(totals[1, :size].sum(), 1)
-    return Models(words, totals[:, :size], totals[:, size:])
 
+def score(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``(doc_id, n_words, target_loss, background_loss, difference)`` for every row of ``docs (doc_id, text)``.
 
-def score(docs: DataFrame, models: Models) -> Column:
-    """``struct(n_words, target_loss, background_loss, difference)`` of each text of ``docs``.
+    The target model counts the words and word pairs of the documents that
+    ``target (doc_id)`` names, the background model those of all documents.
+    Both have one vocabulary, one order and one smoothing, and the background's counts are scaled to the size of the
+    target's, so their losses can be compared.
 
     Losses are means over all words of the text, in nats; ``difference`` is
     the target's loss less the background's, so low values are close to the
     target.  Texts without words have losses of 0.
+
+    Documents are dealt into blocks by id.  A block's counts travel as packed
+    arrays, one for each range of keys, are added up there, and come back as
+    the sums of just the keys that the block holds: no task needs a whole
+    model, whatever the corpus.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(models))
-
-    @F.arrow_udf("n_words long, target_loss double, background_loss double, difference double")
-    def losses(texts: pa.Array) -> pa.Array:
-        known = Models(*shared.value)
-        result = np.zeros((3, len(texts)))
-        for first, n, text, word, pair in numbered(texts, known.words):
-            result[0, first:first + n] = np.bincount(text, minlength=n)
-            for row, loss in enumerate(known.losses(text, word, pair), 1):
-                result[row, first:first + n] = np.bincount(text, loss, n)
-        means = result[1:] / np.maximum(result[0], 1)
-        return pa.StructArray.from_arrays([pa.array(result[0].astype(np.int64)), *map(pa.array, means),
-                                           pa.array(means[0] - means[1])],
-                                          names=["n_words", "target_loss", "background_loss", "difference"])
-
-    return losses(F.col("text"))
+    words = vocabulary(docs)
+    blocks = (words.agg(F.sum("n")).first()[0] or 0) // BLOCK_WORDS + 1
+    frequent = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()
+    known = frequent["word"].to_numpy().view(np.uint64)
+
+    def dealt(key: Column) -> Column:
+        return F.pmod(key, F.lit(blocks)).alias("block")
+
+    doc_id = F.col("doc_id")
+    kind = docs.schema["doc_id"].dataType
+    texts = docs.select(dealt(F.when(doc_id.isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))),
+                        "doc_id", "text", F.lit(False).alias("names_target"))
+    names = (target.select(doc_id.cast(kind)).filter(doc_id.isNotNull())
+             .select(dealt(F.xxhash64("doc_id")), "doc_id", F.lit(None).cast("string").alias("text"), F.lit(True)))
+    rows = texts.union(names)
+    counted = (rows.groupBy("block")
+               .applyInArrow(lambda rows: count_block(rows, blocks, known), "range long, block long, keys binary, counts binary")
+               .groupBy("range").applyInArrow(add_counts, "block long, range long, sums binary"))
+    return (rows.groupBy("block").cogroup(counted.groupBy("block"))
+            .applyInArrow(lambda rows, counted: score_block(rows, counted, known),
+                          f"doc_id {kind.simpleString()}, n_words long, target_loss double, background_loss double, "
+                          "difference double"))

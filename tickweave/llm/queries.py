@@ -82,11 +82,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer every document is to the documents labelled good than to all documents."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    good = table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    # Both tables grow with the corpus, so they meet in the same way at every size.
-    models = cross_entropy.fit(docs.join(good.hint("merge"), "doc_id", "left"))
-    return docs.select("doc_id", cross_entropy.score(docs, models).alias("score")).select("doc_id", "score.*")
+    good = table(spark, folder, "labels").filter("quality = 1").select("doc_id")
+    return cross_entropy.score(table(spark, folder, "documents").select("doc_id", "text"), good)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
