@@ -185,10 +185,11 @@ def test_target_model_prefers_its_own_words(spark):
     assert scores[3] == scores[None] == (0, 0, 0, 0)
 
 
-def test_models_count_every_pair(spark, monkeypatch):
+@pytest.mark.parametrize("distinct", [40_000, 200_000])
+def test_models_count_every_word_and_pair(spark, monkeypatch, distinct):
     monkeypatch.setattr(cross_entropy, "BLOCK_WORDS", 50_000)
     chance = random.Random(3)
-    made = [[f"w{chance.randrange(40_000)}" for _ in range(5_000)] for _ in range(60)]
+    made = [[f"w{chance.randrange(distinct)}" for _ in range(5_000)] for _ in range(60)]
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(made)], "doc_id long, text string")
     losses = []
     for texts in (made[:20], made):
@@ -198,7 +199,7 @@ def test_models_count_every_pair(spark, monkeypatch):
 
         def loss(before, word):
             joint, history = share * pairs[before, word], share * words[before] if before else 0
-            single = (share * words[word] + 1) / (100_001 + vocabulary)
+            single = (share * words[word] + 1) / (100_000 + vocabulary)
             return -np.log((joint + 20 * single) / (max(history, joint) + 20))
 
         losses.append([np.mean([loss(*pair) for pair in zip([None, *text], text)]) for text in made])

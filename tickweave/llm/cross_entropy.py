@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.word_hashes import hashed_words, mix
 
-#: Words that both models know, the most frequent ones; all others count as one unknown word.
-VOCABULARY = 1 << 16
 #: Weight of the single-word estimate, in observed pairs.
 SMOOTHING = 20.0
 #: Words of the texts that one task counts or scores together, on average.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 
 
 class Block(NamedTuple):
@@ -31,7 +29,7 @@ class Block(NamedTuple):
     pair: np.ndarray
 
 
-def read_block(texts: pa.ChunkedArray, known: np.ndarray) -> Block:
+def read_block(texts: pa.ChunkedArray) -> Block:
     """Find each word's text and key, the words that follow another in their text, and the keys of these pairs.
 
     ``keys`` is sorted, and ``word`` and ``pair`` are places in it.  Its first
@@ -41,16 +39,25 @@ def read_block(texts: pa.ChunkedArray, known: np.ndarray) -> Block:
              for first, counts, hashes, _ in hashed_words(pa.concat_arrays([pa.array([], texts.type), *texts.chunks]))]
     text = np.concatenate([np.zeros(0, np.int64), *[part for part, _ in found]])
     word = np.concatenate([np.zeros(0, np.uint64), *[part for _, part in found]])
-    word = np.where(np.isin(word, known), word, np.uint64(1))
     follows = np.flatnonzero(text[1:] == text[:-1]) + 1
     pair = mix(word[follows - 1] * np.uint64(0x9E3779B97F4A7C15) + word[follows])
     keys, places = np.unique(np.concatenate([np.zeros(1, np.uint64), word, pair]), return_inverse=True)
     return Block(text, follows, keys, *np.split(places[1:], [len(word)]))
 
 
-def count_block(rows: pa.Table, ranges: int, known: np.ndarray) -> pa.Table:
+def pack(values: np.ndarray) -> bytes:
+    """Integers as bytes, the first byte of all of them, then the second: shuffles compress these well."""
+    return values.reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def unpack(data: bytes, kind: type[np.integer]) -> np.ndarray:
+    """The integers that ``pack`` was given, in one dimension."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def count_block(rows: pa.Table, ranges: int) -> pa.Table:
     """Count the keys of one block in its target texts and in all its texts, a row for each range of keys."""
-    block = read_block(rows["text"], known)
+    block = read_block(rows["text"])
     counts = np.zeros((2, len(block.keys)), np.int32)
     for row, chosen in enumerate((in_target(rows)[block.text], np.ones(len(block.text), bool))):
         counts[row] = np.bincount(np.concatenate([block.word[chosen], block.pair[chosen[block.follows]]]),
@@ -61,8 +68,9 @@ def count_block(rows: pa.Table, ranges: int, known: np.ndarray) -> pa.Table:
     return pa.table({
         "range": spans[np.append(0, cuts)].astype(np.int64),
         "block": pa.array([rows["block"][0].as_py()] * (len(cuts) + 1), pa.int64()),
-        "keys": pa.array([part.tobytes() for part in np.split(block.keys, cuts)], pa.binary()),
-        "counts": pa.array([part.tobytes() for part in np.split(counts, cuts, axis=1)], pa.binary()),
+        "keys": pa.array([pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(block.keys, cuts)],
+                         pa.binary()),
+        "counts": pa.array([pack(part) for part in np.split(counts, cuts, axis=1)], pa.binary()),
     })
 
 
@@ -74,19 +82,19 @@ def in_target(rows: pa.Table) -> np.ndarray:
 
 def add_counts(rows: pa.Table) -> pa.Table:
     """Add up one range of keys over all blocks, and give each block the sums of the keys it holds, in its order."""
-    keys = [np.frombuffer(part.as_py(), np.uint64) for part in rows["keys"]]
-    counts = np.concatenate([np.frombuffer(part.as_py(), np.int32).reshape(2, -1) for part in rows["counts"]], axis=1)
+    keys = [np.cumsum(unpack(part.as_py(), np.uint64)) for part in rows["keys"]]
+    counts = np.concatenate([unpack(part.as_py(), np.int32).reshape(2, -1) for part in rows["counts"]], axis=1)
     _, places = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.stack([np.bincount(places, row)[places] for row in counts]).astype(np.int64)
     parts = np.split(sums, np.cumsum([len(part) for part in keys])[:-1], axis=1)
     return pa.table({"block": rows["block"], "range": rows["range"],
-                     "sums": pa.array([part.tobytes() for part in parts], pa.binary())})
+                     "sums": pa.array([pack(part) for part in parts], pa.binary())})
 
 
-def score_block(rows: pa.Table, counted: pa.Table, known: np.ndarray) -> pa.Table:
+def score_block(rows: pa.Table, counted: pa.Table, vocabulary: int) -> pa.Table:
     """Mean losses of one block's texts under both models, from the sums of the block's keys."""
-    block = read_block(rows["text"], known)
-    sums = np.concatenate([np.frombuffer(part.as_py(), np.int64).reshape(2, -1)
+    block = read_block(rows["text"])
+    sums = np.concatenate([unpack(part.as_py(), np.int64).reshape(2, -1)
                            for part in counted.sort_by("range")["sums"]], axis=1).astype(float)
     # Smoothing weighs the same in both models only if they stand for equally many words.
     sums[1] *= sums[0, 0] / max(sums[1, 0], 1)
@@ -96,7 +104,7 @@ def score_block(rows: pa.Table, counted: pa.Table, known: np.ndarray) -> pa.Tabl
         joint, history = np.zeros((2, len(single)))
         joint[block.follows] = model[block.pair]
         history[block.follows] = single[block.follows - 1]
-        chance = (joint + SMOOTHING * (single + 1) / (model[0] + len(known) + 1)) / (np.maximum(history, joint) + SMOOTHING)
+        chance = (joint + SMOOTHING * (single + 1) / (model[0] + vocabulary)) / (np.maximum(history, joint) + SMOOTHING)
         result.append(np.bincount(block.text, -np.log(chance), len(rows)) / np.maximum(result[0], 1))
     scored = pa.table({"doc_id": rows["doc_id"], "n_words": result[0], "target_loss": result[1],
                        "background_loss": result[2], "difference": result[1] - result[2]})
@@ -119,7 +127,8 @@ def score(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     The target model counts the words and word pairs of the documents that
     ``target (doc_id)`` names, the background model those of all documents.
-    Both have one vocabulary, one order and one smoothing, and the background's counts are scaled to the size of the
+    Both know every word and pair of the corpus, have one order and one
+    smoothing, and the background's counts are scaled to the size of the
     target's, so their losses can be compared.
 
     Losses are means over all words of the text, in nats; ``difference`` is
@@ -131,10 +140,8 @@ def score(docs: DataFrame, target: DataFrame) -> DataFrame:
     the sums of just the keys that the block holds: no task needs a whole
     model, whatever the corpus.
     """
-    words = vocabulary(docs)
-    blocks = (words.agg(F.sum("n")).first()[0] or 0) // BLOCK_WORDS + 1
-    frequent = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()
-    known = frequent["word"].to_numpy().view(np.uint64)
+    size = vocabulary(docs).agg(F.count("*").alias("distinct"), F.sum("n").alias("words")).first()
+    blocks = (size.words or 0) // BLOCK_WORDS + 1
 
     def dealt(key: Column) -> Column:
         return F.pmod(key, F.lit(blocks)).alias("block")
@@ -147,9 +154,11 @@ def score(docs: DataFrame, target: DataFrame) -> DataFrame:
              .select(dealt(F.xxhash64("doc_id")), "doc_id", F.lit(None).cast("string").alias("text"), F.lit(True)))
     rows = texts.union(names)
     counted = (rows.groupBy("block")
-               .applyInArrow(lambda rows: count_block(rows, blocks, known), "range long, block long, keys binary, counts binary")
+               .applyInArrow(lambda rows: count_block(rows, blocks),
+                             "range long, block long, keys binary, counts binary")
                .groupBy("range").applyInArrow(add_counts, "block long, range long, sums binary"))
+    distinct = size.distinct
     return (rows.groupBy("block").cogroup(counted.groupBy("block"))
-            .applyInArrow(lambda rows, counted: score_block(rows, counted, known),
+            .applyInArrow(lambda rows, counted: score_block(rows, counted, distinct),
                           f"doc_id {kind.simpleString()}, n_words long, target_loss double, background_loss double, "
                           "difference double"))
