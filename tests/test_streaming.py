@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.helpers import envelopes, quote_body
 from tickweave.operators import quotes, signals
 from tickweave.operators.batches import ARRIVAL_ORDER
+from tickweave.plans import stream_queries
 from tickweave.schemas import ENVELOPE_SCHEMA
 from tickweave.sinks import shared_folder
 from tickweave.sources.file_topic import publish_ordered, read_file_topic, append_end_markers
@@ -38,14 +39,14 @@ def test_ordered_topic_files_follow_arrival_order(spark):
     assert [(row["first"], row["last"]) for row in files] == [(k, min(k + 99, 5_029)) for k in range(0, 5_030, 100)]
 
 
-def market(spark, n=900, seed=5):
+def market(spark, n=900, seed=5, lags=(0, 0, 0, 5, 700, 1500)):
     import random
     rng = random.Random(seed)
     base = dt.datetime(2026, 3, 2, 11, 0, tzinfo=dt.timezone.utc)
     bodies, when = [], []
     for i in range(n):
         inst = rng.choice(["EURUSD.LQX", "USDJPY.LQX"])
-        lag = rng.choice([0, 0, 0, 5, 700, 1500])  # some ticks arrive late
+        lag = rng.choice(lags)  # some ticks arrive late
         event = base + dt.timedelta(seconds=6 * i - lag)
         bodies.append(quote_body(inst, event.strftime("%Y-%m-%d %H:%M:%S"), f"{1 + rng.random() / 100:.5f}"))
     return envelopes(spark, bodies, step_s=6)
@@ -77,6 +78,28 @@ def test_stream_signals_equal_batch_over_kept_ticks_with_restart(spark):
     assert pairs.where(F.col("count") > 1).count() == 0
 
 
+def test_signals_restart_between_two_decisions(spark, monkeypatch):
+    folder = shared_folder(spark, "test_restart_tables")
+    market(spark, 1200, lags=[0]).write.parquet(f"{folder}/quote_messages.parquet")
+    tables, before = [], []
+
+    def start(*args, **options):
+        tables.append(args[5])
+        return start_crossover_job(*args, **options)
+
+    def stop(*args, **options):
+        stop_after(*args, **options)
+        before.extend(stream_signals.read_decisions(spark, tables[0]).collect())
+
+    start_crossover_job = stream_signals.start_crossover_job
+    monkeypatch.setattr(stream_signals, "start_crossover_job", start)
+    monkeypatch.setattr(stream_queries, "stop_after", stop)
+    monkeypatch.setattr(stream_queries, "BATCH_SIZE", 100)
+    decisions = stream_queries.stream_signals_restart(spark, folder).collect()
+    assert 0 < len(before) < len(decisions)
+    assert {row.Instrument for row in before} & {row.Instrument for row in decisions if row not in before}
+
+
 def test_ingest_into_memory_sink_read_with_sql(spark):
     # The in-memory sink serves tests and notebooks: rows are queried with SQL.
     bodies = [quote_body(i, t, ask, Bid=bid) for i, t, bid, ask in INGEST_QUOTES]

@@ -5,7 +5,8 @@ Where batches of 500 events matter, the table is first published as a file
 topic, in arrival order if the job's result depends on it.  Each job runs
 with an ``availableNow`` trigger and the query returns what its sink holds
 once the stream is drained.  Restart queries stop the job after some
-committed batches and start it again on the same checkpoint.
+committed batches, the crossover job once it has found a decision, and start
+it again on the same checkpoint.
 """
 
 from __future__ import annotations
@@ -154,7 +155,9 @@ def _signal_job(spark: SparkSession, folder: str, restart: bool) -> DataFrame:
                                                   decisions_table, checkpoint, delay_minutes=WATERMARK_DELAY_MINUTES,
                                                   trigger=trigger, end_markers=True)
     if restart:
-        stop_after(run({"processingTime": "0 seconds"}), RESTART_AFTER_BATCHES)
+        # Only a job that has found a decision holds regimes, which the restart must keep.
+        stop_after(run({"processingTime": "0 seconds"}), RESTART_AFTER_BATCHES,
+                   reached=lambda: not stream_signals.read_decisions(spark, decisions_table).isEmpty())
     drain(run(DRAIN_TRIGGER))
     return stream_signals.read_decisions(spark, decisions_table)
 

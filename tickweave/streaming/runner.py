@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,9 +50,11 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQue
     return query
 
 
-def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0, poll_s: float = 0.2) -> int:
-    """Stop ``query`` once at least ``batches`` micro-batches have completed,
-    or earlier when it has consumed everything available and sits idle.
+def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0, poll_s: float = 0.2,
+               reached: Callable[[], bool] = lambda: True) -> int:
+    """Stop ``query`` once at least ``batches`` micro-batches have completed
+    and ``reached`` holds, or earlier when it has consumed everything
+    available and sits idle.
 
     Returns the id of the last completed batch.  The stop may interrupt a
     batch in flight; its work is redone from the checkpoint on restart.
@@ -62,7 +65,7 @@ def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0, po
         progress = query.lastProgress
         if progress is not None:
             done = int(progress["batchId"])
-            if done + 1 >= batches:
+            if done + 1 >= batches and reached():
                 break
             status = query.status
             if not status["isDataAvailable"] and not status["isTriggerActive"] and progress["numInputRows"] == 0:
