@@ -54,6 +54,12 @@ def test_rules_count_like_plain_python(docs):
         assert not (row.kept and row.base_failed)
 
 
+def test_form_feeds_are_blank_and_the_letter_f_is_not(spark):
+    docs = spark.createDataFrame([(1, "f\nf\nff"), (2, "\f\n\f\nown")], "doc_id long, text string")
+    counts = {row.doc_id: (row.n_lines, row.n_dup_lines) for row in quality_rules.apply_rules(docs).collect()}
+    assert counts == {1: (3, 1), 2: (1, 0)}
+
+
 def test_shared_lines_stay_in_the_last_document_only(docs, texts):
     def key(line):
         return line.strip(" \t\n\v\f\r").translate(LOWER)

@@ -45,7 +45,7 @@ RULES = [
 
 def measures(text: str) -> dict[str, str]:
     """SQL for each measure of the text column ``text`` that needs no word windows."""
-    lines = f"filter(split({text}, '\\n'), line -> trim(BOTH ' \\t\\u000B\\f\\r' FROM line) != '')"
+    lines = f"filter(split({text}, '\\n'), line -> trim(BOTH ' \\t\\u000B\\u000C\\r' FROM line) != '')"
     stop = ", ".join(f"'{word}'" for word in dict.fromkeys(STOP_WORDS))
     return {
         "n_words": "size(words)",
