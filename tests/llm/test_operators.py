@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tickweave.llm import (boosted_trees, byte_bpe, cross_entropy, decontamination, labels, line_dedup,
@@ -151,7 +154,20 @@ def test_byte_bpe_equals_the_rank_encoder_and_round_trips(docs):
             assert [offset.char for offset in row.offsets] == exact.decode_with_offsets(row.ids)[1]
         assert bytes(row.back).decode() == text
         assert row.first == exact.decode(row.ids[:1])
-        assert (row.both.token_ids, row.both.text) == (row.ids, text)
+        assert (row.both.token_ids, row.both.decoded.decode()) == (row.ids, text)
+
+
+def test_byte_bpe_runs_on_executors_without_this_package(tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    task = (byte_bpe.encode_batches, [pa.array(["stone river", None])], byte_bpe.read_ranks(path).definition)
+    (tmp_path / "task").write_bytes(cloudpickle.dumps(task))
+    code = ("import importlib.util, pickle\n"
+            "assert importlib.util.find_spec('tickweave') is None\n"
+            "encode, *arguments = pickle.load(open('task', 'rb'))\n"
+            "print([len(ids) for ids in list(encode(iter(arguments[0]), arguments[1]))[0]])")
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=environment, capture_output=True, text=True)
+    assert run.stdout == "[2, 0]\n", run.stderr
 
 
 def labelled(spark, folder):

@@ -6,7 +6,7 @@ import base64
 import json
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
@@ -107,17 +107,13 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, pieces))
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
-    """The encoder that all tasks of a worker process share."""
-    return Encoder(definition)
-
-
-def encode_texts(texts: pa.Array, definition: str) -> pa.ListArray:
-    shared = encoder(definition)
-    encoded = [shared.ids(value.as_py() or "") for value in texts]
-    offsets = np.array(list(accumulate((len(part) // 4 for part in encoded), initial=0)), np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+def encode_batches(batches: Iterator[pa.Array], definition: str) -> Iterator[pa.ListArray]:
+    """Token ids of each batch of texts, from one encoder; null and empty texts have none."""
+    encoder = Encoder(definition)
+    for texts in batches:
+        encoded = [encoder.ids(value.as_py() or "") for value in texts]
+        offsets = np.array(list(accumulate((len(part) // 4 for part in encoded), initial=0)), np.int32)
+        yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
 
 
 def token_bytes(lists: pa.Array, tokens: list[bytes]) -> list[bytes]:
@@ -130,8 +126,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     definition = vocabulary.definition
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, definition)
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_batches(batches, definition)
 
     return ids(text)
 
@@ -163,18 +159,18 @@ def decode_text(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
-    """``struct(token_ids, text)``: a text's token ids and the text that they decode to.
+    """``struct(token_ids, decoded)``: a text's token ids and the bytes that they decode to.
 
-    Both come from one pass, which needs half the Python processes that
-    :func:`encode` and :func:`decode_text` take together.
+    Both come from one function, as Spark would encode each text twice if
+    :func:`decode` took the column of :func:`encode`.
     """
     definition, tokens = vocabulary
 
-    @F.arrow_udf("token_ids array<int>, text string")
-    def both(texts: pa.Array) -> pa.Array:
-        ids = encode_texts(texts, definition)
-        decoded = [text.decode(errors="replace") for text in token_bytes(ids, tokens)]
-        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], names=["token_ids", "text"])
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode_batches(batches, definition):
+            yield pa.StructArray.from_arrays([ids, pa.array(token_bytes(ids, tokens), pa.binary())],
+                                             names=["token_ids", "decoded"])
 
     return both(text)
 

@@ -74,10 +74,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of its token ids and of the decoded bytes."""
     vocabulary = byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    encoded = table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+    coded = byte_bpe.round_trip(F.col("text"), vocabulary).alias("coded")
+    ids = F.array_join(F.col("coded.token_ids").cast("array<string>"), ",")
+    return (table(spark, folder, "documents").select("doc_id", coded)
+            .select("doc_id", F.size("coded.token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                    F.sha2("coded.decoded", 256).alias("decoded_sha256")))
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
