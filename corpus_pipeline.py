@@ -62,7 +62,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     vocabulary = byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     encoded = docs.select("doc_id", "lang", "source", byte_bpe.round_trip(F.col("text"), vocabulary).alias("coded"))
-    return encoded.select("doc_id", "lang", "source", "coded.text", "coded.token_ids",
+    text = F.col("coded.decoded").cast("string").alias("text")
+    return encoded.select("doc_id", "lang", "source", text, "coded.token_ids",
                           F.size("coded.token_ids").cast("long").alias("n_tokens"))
 
 
