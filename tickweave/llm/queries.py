@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickweave.llm import (byte_bpe, cross_entropy, decontamination, labels, line_dedup, quality_classifier,
-                           quality_rules, simhash, token_counts)
+from tickweave.llm import (byte_bpe, centroids, cross_entropy, decontamination, labels, line_dedup, quality_classifier,
+                           quality_rules, simhash, suffix_dedup, token_counts)
 from tickweave.llm import toxicity as toxic_words
 
 #: Longest text, in tokens, that a model with a context of this size reads whole.
@@ -97,3 +97,23 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from every document because other documents hold them too, and a digest of what stays."""
     kept = line_dedup.drop_shared_lines(table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because earlier text holds them in 100 others, and a digest of what stays."""
+    left = suffix_dedup.drop_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=100)
+    return left.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 40, with the spread of the cluster and of all, and a digest of the centroid."""
+    found, middle = centroids.cluster(table(spark, folder, "embeddings"), clusters=40, rounds=5, seed=2)
+    written = [(number, ",".join(map(str, centroid))) for number, centroid in enumerate(middle.tolist())]
+    digests = (spark.createDataFrame(written, "cluster int, components string")
+               .select("cluster", F.sha2("components", 256).alias("centroid_sha256")))
+    # One row for each cluster.
+    spread = (found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+              .select("*", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia")).join(digests, "cluster"))
+    return (found.join(F.broadcast(spread), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
