@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,11 @@ from tickweave.session import checkpoint_root
 ANCHOR_BYTES = 32
 #: Text whose suffixes are sampled at once (a power of two), and suffixes that travel together.
 CHUNK_BYTES = 1 << 18
-SENT_BYTES = 1 << 23
+SENT_BYTES = 1 << 25
 #: Suffixes that one task sorts, on average, and suffixes sampled for each splitter.
 BUCKET_BYTES = 1 << 25
 SAMPLED = 20
 
-SUFFIXES = "bucket int, suffix binary, lead int, doc_id long, at long, others binary"
 FOUND = "doc_id long, at long, size int, window binary"
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -70,14 +70,14 @@ def text_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[
         yield parts
 
 
-def sampled_suffixes(batches: Iterator[pa.RecordBatch], length: int, splitters: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SUFFIXES`` for texts ``(doc_id, checksum, text)``: one for all windows in a row with one anchor.
+def sampled_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Suffixes of texts ``(doc_id, checksum, text)``: one for all windows in a row with one anchor.
 
-    ``suffix`` is the text from the anchor to the end of the last window, and
+    Gives ``(suffix, lead, doc_id, at, others)``.  ``suffix`` is the text from the anchor to the end of the last window, and
     then the ``lead`` bytes before the anchor.  ``at`` holds the text's
     checksum and, in the low half, where the first window starts.  Equal
     suffixes travel once, with the places of all but the earliest in
-    ``others``.  ``splitters`` tell the bucket.
+    ``others``.
     """
     waiting: list[tuple] = []
     size = 0
@@ -97,14 +97,14 @@ def sampled_suffixes(batches: Iterator[pa.RecordBatch], length: int, splitters:
         waiting.append((suffixes, anchor - start, doc_ids[owner], ats[owner] + start - begins[owner]))
         size += int((end - start).sum())
         if size > SENT_BYTES:
-            yield packed(waiting, splitters)
+            yield distinct_suffixes(waiting)
             waiting, size = [], 0
     if waiting:
-        yield packed(waiting, splitters)
+        yield distinct_suffixes(waiting)
 
 
-def packed(found: list[tuple], splitters: list[tuple]) -> pa.RecordBatch:
-    """Lists of suffixes, leads and places as rows of ``SUFFIXES``, one for equal suffixes."""
+def distinct_suffixes(found: list[tuple]) -> pa.RecordBatch:
+    """Lists of suffixes, leads and places as rows, one for equal suffixes."""
     parts, *others = zip(*found)
     suffixes = pa.chunked_array([pa.array(part, pa.binary()) for part in parts]).combine_chunks().dictionary_encode()
     lead, doc_id, at = map(np.concatenate, others)
@@ -115,13 +115,31 @@ def packed(found: list[tuple], splitters: list[tuple]) -> pa.RecordBatch:
     first = np.flatnonzero(fresh)
     later = np.append(np.flatnonzero(fresh), len(fresh)) - np.arange(len(first) + 1)
     chosen = suffixes.dictionary.take(pa.array(codes[first]))
-    rows = zip(chosen.to_pylist(), lead[first].tolist(), *places[first].T.tolist())
     return pa.RecordBatch.from_arrays([
-        pa.array([bisect(splitters, row) for row in rows], pa.int32()), chosen, pa.array(lead[first].astype(np.int32)),
-        pa.array(places[first, 0]), pa.array(places[first, 1]),
+        chosen, pa.array(lead[first].astype(np.int32)), pa.array(places[first, 0]), pa.array(places[first, 1]),
         pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((16 * later).astype(np.int32)),
                                                         pa.py_buffer(places[~fresh].tobytes())])],
-        names=["bucket", "suffix", "lead", "doc_id", "at", "others"])
+        names=["suffix", "lead", "doc_id", "at", "others"])
+
+
+def dealt_suffixes(batches: Iterator[pa.RecordBatch], length: int, splitters: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """``(bucket, suffixes)``: sampled suffixes, compressed together for each bucket between two ``splitters``.
+
+    Suffixes overlap, so as single rows they would take several times the
+    room of the texts.
+    """
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for rows in sampled_suffixes(batches, length):
+        keys = zip(*(rows[name].to_pylist() for name in ("suffix", "lead", "doc_id", "at")))
+        buckets = np.array([bisect(splitters, key) for key in keys])
+        order = np.argsort(buckets, kind="stable")
+        rows, buckets = rows.take(pa.array(order)), buckets[order]
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(buckets)]):
+            stream = pa.BufferOutputStream()
+            with pa.ipc.new_stream(stream, rows.schema, options=options) as writer:
+                writer.write_batch(rows.slice(start, end - start))
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([buckets[start]], pa.int32()),
+                                              "suffixes": [stream.getvalue().to_pybytes()]})
 
 
 def multikey_ranks(strings: pa.Array, begin: int, end: int, ranks: np.ndarray) -> np.ndarray:
@@ -165,10 +183,10 @@ def compare_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
     by one.  The first and last anchors of a bucket may go on in the next
     one, so their windows are given out in ``window``, to be sorted themselves.
     """
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
+    parts = [pa.ipc.open_stream(part.as_buffer()).read_all() for batch in batches for part in batch["suffixes"]]
+    if not parts:
         return
-    rows = pa.Table.from_batches(batches)
+    rows = pa.concat_tables(parts)
     suffixes, lead = pa.concat_arrays(rows["suffix"].chunks), rows["lead"].to_numpy()
     anchors = multikey_ranks(suffixes, 0, ANCHOR_BYTES, np.zeros(len(rows), np.int64))
     whole = multikey_ranks(suffixes, ANCHOR_BYTES, 2 * length, anchors)
@@ -251,11 +269,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     buckets = 4 * size // BUCKET_BYTES + 1
     # Suffixes are about ten times as many as their buckets' splitters need, in texts of this size.
     share = min(1.0, SAMPLED * buckets * 10 * ANCHOR_BYTES / max(size, 1))
-    sample = (docs.sample(share, seed=1).mapInArrow(lambda batches: sampled_suffixes(batches, length, []), SUFFIXES)
-              .select("suffix", "lead", "doc_id", "at").sort("suffix", "lead", "doc_id", "at").collect())
+    kind = "suffix binary, lead int, doc_id long, at long, others binary"
+    sample = (docs.sample(share, seed=1).mapInArrow(lambda batches: sampled_suffixes(batches, length), kind)
+              .drop("others").sort("suffix", "lead", "doc_id", "at").collect())
     splitters = [(bytes(sample[k * len(sample) // buckets][0]), *sample[k * len(sample) // buckets][1:])
                  for k in range(1, buckets) if sample]
-    found = (docs.mapInArrow(lambda batches: sampled_suffixes(batches, length, splitters), SUFFIXES)
+    found = (docs.mapInArrow(lambda batches: dealt_suffixes(batches, length, splitters), "bucket int, suffixes binary")
              .repartitionById(buckets, "bucket")
              .mapInArrow(lambda batches: compare_suffixes(batches, length), FOUND).checkpoint())
     windows = found.filter("window is not null").select("window", "doc_id", "at")
