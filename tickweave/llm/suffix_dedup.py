@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickweave.session import checkpoint_root
 
 #: Bytes that two texts must share around a sampled suffix; a power of two.
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 16
 #: Text whose suffixes are sampled at once (a power of two), and suffixes that travel together.
 CHUNK_BYTES = 1 << 18
 SENT_BYTES = 1 << 25
@@ -128,7 +128,7 @@ def dealt_suffixes(batches: Iterator[pa.RecordBatch], length: int, splitters: li
     Suffixes overlap, so as single rows they would take several times the
     room of the texts.
     """
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
     for rows in sampled_suffixes(batches, length):
         keys = zip(*(rows[name].to_pylist() for name in ("suffix", "lead", "doc_id", "at")))
         buckets = np.array([bisect(splitters, key) for key in keys])
