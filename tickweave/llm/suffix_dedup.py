@@ -128,7 +128,7 @@ def dealt_suffixes(batches: Iterator[pa.RecordBatch], length: int, splitters: li
     Suffixes overlap, so as single rows they would take several times the
     room of the texts.
     """
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
     for rows in sampled_suffixes(batches, length):
         keys = zip(*(rows[name].to_pylist() for name in ("suffix", "lead", "doc_id", "at")))
         buckets = np.array([bisect(splitters, key) for key in keys])
@@ -286,9 +286,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     across = (compared.filter("bucket is not null").select("doc_id", "at", (before == F.col("first")).alias("repeats"))
               .filter("repeats").select("doc_id", "at", F.lit(length)))
     single = compared.filter("bucket is null").select("doc_id", "at", F.lit(length))
-    return (found.filter("window is null").select("doc_id", "at", "size").union(single).union(across)
-            .groupBy("doc_id", F.shiftright("at", 32).alias("checksum"))
-            .agg(F.collect_list(F.struct(F.col("at").bitwiseAND(0xFFFFFFFF).alias("start"), "size")).alias("spans")))
+    spans = found.filter("window is null").select("doc_id", "at", "size").union(single).union(across)
+    # Dealt out first, as lists of one span each would take several times the room.
+    return (spans.select("doc_id", F.shiftright("at", 32).alias("checksum"), F.col("at").bitwiseAND(0xFFFFFFFF).alias("start"),
+                         "size").repartition("doc_id", "checksum")
+            .groupBy("doc_id", "checksum").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
 
 
 def without_spans(text: Column, spans: Column) -> Column:
