@@ -1,14 +1,17 @@
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import envelopes, quote_body
-from tickweave.operators import quotes, signals
+from tickweave.operators import batches, quotes, signals
 from tickweave.operators.batches import ARRIVAL_ORDER
 from tickweave.plans import stream_queries
 from tickweave.schemas import ENVELOPE_SCHEMA
 from tickweave.sinks import shared_folder
-from tickweave.sources.file_topic import publish_ordered, read_file_topic, append_end_markers
+from tickweave.sources.file_topic import (append_end_markers, publish_ordered, publish_records, read_file_topic,
+                                          read_records)
 from tickweave.streaming import ingest, signals as stream_signals
 from tickweave.streaming.runner import DRAIN_TRIGGER, drain, stop_after
 
@@ -186,3 +189,56 @@ def test_incremental_pairs_equal_batch_pairs(spark):
     expected = signals.average_pairs(quotes.valid_ticks(msgs), 20, 5)
     assert expected.count() > 10
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_live_decisions_equal_first_seen_signals_also_after_a_restart(spark, capsys):
+    messages = market(spark)
+    topic, out = shared_folder(spark, "test_live_topic"), shared_folder(spark, "test_live")
+    publish_ordered(messages, topic, ARRIVAL_ORDER, 50)
+
+    def run(trigger):
+        return stream_signals.start_live_crossover_job(
+            read_file_topic(spark, topic, ENVELOPE_SCHEMA), 20, 5, "desk", f"{out}/averages", f"{out}/decisions",
+            f"{out}/checkpoint", trigger=trigger)
+
+    stop_after(run({"processingTime": "0 seconds"}), 3,
+               reached=lambda: not stream_signals.read_decisions(spark, f"{out}/decisions").isEmpty())
+    drain(run(DRAIN_TRIGGER))
+    found = stream_signals.read_pairs(spark, f"{out}/averages", f"{out}/decisions").collect()
+    ticks = quotes.valid_ticks(batches.with_batch_id(messages, 50), keep=("batch_id",))
+    expected = signals.pair_columns(signals.decisions_from_pairs(batches.first_seen_pairs(ticks, 20, 5)),
+                                    extra=("decision", "batch_id")).collect()
+    key = lambda row: (row.Instrument, row.end, row.decision, row.batch_id)
+    assert sorted(map(str, map(key, found))) == sorted(map(str, map(key, expected)))
+    assert sum(row.decision is not None for row in found) > 3 and {row.userID for row in found} == {"desk"}
+    averages = {row.end: row.slow_avg for row in expected if row.Instrument == "USDJPY.LQX"}
+    assert all(abs(row.slow_avg - averages[row.end]) < 1e-12 for row in found if row.Instrument == "USDJPY.LQX")
+    shown = capsys.readouterr().out
+    assert "slow_avg" in shown and "BUY" in shown
+
+
+def test_live_job_checks_its_spans_first(spark):
+    with pytest.raises(ValueError, match="span"):
+        stream_signals.start_live_crossover_job(spark.range(1), 60, 0, "desk", "unused", "unused", "unused")
+
+
+def test_a_subscriber_at_the_end_gets_later_messages_in_partition_order(spark):
+    records = spark.range(0, 700).select(
+        F.when(F.col("id") % 50 > 0, F.col("id").cast("string").cast("binary")).alias("value"),
+        F.when(F.col("id") < 400, F.col("id") % 2).otherwise(F.col("id") % 3).cast("int").alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds(F.col("id") / 10).alias("timestamp"))
+    topic, out = shared_folder(spark, "test_records"), shared_folder(spark, "test_copy")
+    publish_records(records.where("offset < 400"), topic, 20)
+    ingest.subscribe_at_end(read_records(spark, topic, [0, 1, 2], 1000), out + "-cp")
+    publish_records(records.where("offset >= 400").union(records.where("offset = 500")), topic, 20)
+    stop_after(ingest.start_topic_copy(read_records(spark, topic, [0, 1, 2]), out, out + "-cp",
+                                       {"processingTime": "0 seconds"}), 2)
+    drain(ingest.start_topic_copy(read_records(spark, topic, [0, 1, 2]), out, out + "-cp", DRAIN_TRIGGER))
+    rows = spark.read.parquet(out).orderBy("partition", "sequenceNumber").collect()
+    assert sorted(row.sequenceNumber for row in rows) == sorted([*range(400, 700), 500])
+    assert all((None if row.body is None else int(row.body)) == (row.sequenceNumber if row.sequenceNumber % 50 else None)
+               for row in rows)
+    sizes = Counter(row.batch_id for row in rows)
+    assert len(sizes) > 3 and max(sizes.values()) <= 60
+    assert len({row.partition for row in rows if row.batch_id == min(sizes)}) == 3
+    assert all(a.batch_id <= b.batch_id for a, b in zip(rows, rows[1:]) if a.partition == b.partition)

@@ -112,14 +112,19 @@ def run_crossover_job(spark: SparkSession, quote_messages: DataFrame, user: str,
     return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
-def crossover_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated run of env 'test', user desk_alpha, slow 60, fast 15, all 24 instruments."""
+def check_arguments(spark: SparkSession) -> None:
+    """Raise ``ValueError`` if the crossover job's arguments break a rule for runs."""
     config = spark.createDataFrame(
         [(0, "test", USER, str(SLOW), str(FAST), ",".join(LQX_INSTRUMENTS))],
         "run_id bigint, env string, user_id string, slow_span string, fast_span string, instruments string")
     verdict = runs.validate_runs(config).first()
     if not verdict.valid:
         raise ValueError(f"invalid crossover arguments: {verdict.reason}")
+
+
+def crossover_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated run of env 'test', user desk_alpha, slow 60, fast 15, all 24 instruments."""
+    check_arguments(spark)
     out = shared_folder(spark, "crossover_job")
     return run_crossover_job(spark, messages(spark, folder), USER, SLOW, FAST, ",".join(LQX_INSTRUMENTS),
                              f"{out}/averages", f"{out}/decisions")

@@ -11,14 +11,16 @@ it again on the same checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickweave.operators import averages
 from tickweave.operators.batches import ARRIVAL_ORDER
-from tickweave.plans.signal_queries import SLIDE_SPAN, SLOW, FAST, USER, WATERMARK_DELAY_MINUTES, BATCH_SIZE
+from tickweave.plans.signal_queries import (BATCH_SIZE, FAST, SLIDE_SPAN, SLOW, USER, WATERMARK_DELAY_MINUTES,
+                                            check_arguments)
 from tickweave.sinks import shared_folder
 from tickweave.sources import read_table
-from tickweave.sources.file_topic import append_end_markers, publish, publish_ordered, read_file_topic
+from tickweave.sources.file_topic import (append_end_markers, publish, publish_ordered, publish_records,
+                                          read_file_topic, read_records)
 from tickweave.sources.tables import stream_table
 from tickweave.streaming import archive, ingest, posts
 from tickweave.streaming import averages as stream_averages
@@ -27,6 +29,8 @@ from tickweave.operators.quotes import valid_ticks
 from tickweave.streaming.runner import DRAIN_TRIGGER, drain, stop_after
 
 RESTART_AFTER_BATCHES = 2
+# When the topic reader subscribes: messages of before are history to it.
+SUBSCRIBED = "2026-03-03 00:00:00+00:00"
 
 
 def replay_topic(spark: SparkSession, folder: str, table: str, ordered: bool = False,
@@ -172,6 +176,42 @@ def stream_signals_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _signal_job(spark, folder, restart=True)
 
 
+def live_crossover_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair with its decision, made by the batch of 500 messages that first reaches the minute.
+
+    The job prints its records as they arise and stores averages and decisions
+    apart; the result joins what it stored.
+    """
+    check_arguments(spark)
+    topic, schema = replay_topic(spark, folder, "quote_messages", ordered=True)
+    out = shared_folder(spark, "live_crossover")
+    drain(stream_signals.start_live_crossover_job(_stream(spark, topic, schema), SLOW, FAST, USER, f"{out}/averages",
+                                                  f"{out}/decisions", f"{out}/checkpoint", trigger=DRAIN_TRIGGER))
+    return stream_signals.read_pairs(spark, f"{out}/averages", f"{out}/decisions")
+
+
+def live_topic_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that reach the quote topic after the job subscribed at its end, at most 500 per micro-batch.
+
+    The topic first holds the messages of before ``SUBSCRIBED``; the others
+    are published once the job has taken its place behind them.
+    """
+    records = read_table(spark, folder, "quote_messages").select(
+        F.col("body").alias("value"), F.col("partition").cast("int").alias("partition"),
+        F.col("sequenceNumber").alias("offset"), F.col("enqueuedTime").alias("timestamp"))
+    earlier = F.col("timestamp") < F.lit(SUBSCRIBED).cast("timestamp")
+    partitions = sorted(row.partition for row in records.select("partition").distinct().collect())
+    topic, out = shared_folder(spark, "record_topic"), shared_folder(spark, "topic_copy")
+    checkpoint, size = f"{out}-checkpoint", BATCH_SIZE // max(len(partitions), 1)
+    publish_records(records.where(earlier), topic, size)
+    ingest.subscribe_at_end(read_records(spark, topic, partitions, 1_000_000), checkpoint)
+    publish_records(records.where(~earlier), topic, size)
+    drain(ingest.start_topic_copy(read_records(spark, topic, partitions), out, checkpoint, DRAIN_TRIGGER))
+    stored = spark.read.schema("body binary, partition string, sequenceNumber bigint, enqueuedTime timestamp, "
+                               "batch_id bigint").parquet(out)
+    return stored.select("body", "partition", "sequenceNumber", "enqueuedTime", "batch_id")
+
+
 def archive_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Scan archive files as a file stream; a second run on the same
     checkpoint finds no new files."""
