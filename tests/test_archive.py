@@ -51,3 +51,9 @@ def test_read_json_array_files_from_folder(spark):
     read = read_json_array_files(spark, folder)
     got = sorted((r.file_name.rsplit("/", 2)[-2], r.pos) for r in scan_json_arrays(read).collect())
     assert [p for _, p in got] == [0, 0, 1, 2]
+
+
+def test_files_in_single_quotes_give_nothing(spark):
+    files = spark.createDataFrame([("a", '[{"Ask": "it\'s"}, null]'), ("b", "[{'Ask': 1}]")], "file_name string, content string")
+    assert [(row.file_name, row.element) for row in scan_json_arrays(files).orderBy("pos").collect()] == [
+        ("a", '{"Ask":"it\'s"}'), ("a", None)]

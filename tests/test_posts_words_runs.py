@@ -67,3 +67,12 @@ def test_run_validation_rules(spark):
     assert got == {1: "ok", 2: "ok", 3: "env", 4: "spans", 5: "missing", 6: "env", 7: "ok"}
     plan = runs.runnable_runs(df).collect()
     assert {r.run_id for r in plan} == {1}
+
+
+def test_bodies_that_are_not_one_strict_json_object_give_no_users(spark):
+    # Bodies made up for the test: text after the object, two objects, single quotes, and a quote inside a text.
+    user = '{"includes": {"users": [{"id": "%s", "name": "O\'Neil"}]}}'
+    bodies = [user % 1, user % 2 + " junk", user % 3 + user % 4, "{'includes': {'users': [{'id': '5'}]}}", "[" + user % 6 + "]",
+              user % 7 + " \n"]
+    assert [row.id for row in posts.post_users(envelopes(spark, bodies)).orderBy("id").collect()] == ["1", "7"]
+    assert posts.parse_posts(envelopes(spark, bodies)).where("includes is not null").count() == 2

@@ -15,9 +15,9 @@ TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # A plain decimal: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-# A bare JSON number reaches us as the parser's number text, which may use
-# an exponent (1.0E-5); quoted values must be plain decimals.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A bare JSON number reaches us as the parser's number text, which writes very
+# small and large ones as 1.0E-5; quoted values must be plain decimals.
+NUMBER_TEXT = r"^([+-]?[0-9]+(\.[0-9]+)?|-?[1-9]\.[0-9]+E-?[0-9]+)$"
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -64,16 +64,20 @@ def minute_start(minute) -> Column:
 
 
 def single_json(text) -> Column:
-    """The text when it is one JSON value, or null when more follows the value.
+    """The text when it is one JSON value, or null when it is in single quotes or more follows the value.
 
     Spark's JSON functions stop reading after the first value.  An object
     whose first closing brace ends the text stands alone; any other text must
-    be the only element of the array that brackets around it make.
+    be the only element of the array that brackets around it make.  They also
+    take single quotes for double ones, so texts with a single quote are read
+    once more without that.
     """
     text = _col(text)
     flat = F.startswith(text, F.lit("{")) & (F.locate("}", text) == F.length(F.rtrim(text)))
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(flat | alone, text)
+    inside = F.concat(F.lit('{"value": '), text, F.lit("}"))
+    strict = F.from_json(inside, "value string", {"allowSingleQuotes": "false"})["value"].isNotNull()
+    return F.when((flat | alone) & (~F.contains(text, F.lit("'")) | strict), text)
 
 
 def is_json_object(text) -> Column:
