@@ -199,11 +199,24 @@ def test_quality_trees_tell_held_out_junk_from_prose(spark, data_dir, docs):
     assert untrained.probability(quality_classifier.text_statistics(pa.array([""]))) < 1e-9
 
 
+def test_few_lines_that_occur_once_are_suspected(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MOST_BITS", 1 << 15)
+    rows = [(k, "\n".join(["This line is in every document.", *(f"line {k} {j} that occurs only once" for j in range(50))]))
+            for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lines = [row.doc_id for part in line_dedup.suspected_lines(docs, 20) for row in part.collect()]
+    assert set(lines) == set(range(400)) and len(lines) < 400 + 0.1 * 20_000
+    assert line_dedup.drop_shared_lines(docs).agg(F.sum("n_dropped")).first()[0] == 399
+
+
 def test_target_model_prefers_its_own_words(spark):
-    docs = spark.createDataFrame([(1, "red green blue " * 20), (2, "north south east " * 20), (3, ""), (None, None)],
+    docs = spark.createDataFrame([(1, "red green blue " * 20), (2, "north south east " * 20), (3, ""), (None, None),
+                                  (4, "red green blue " * 20), (5, "north south east " * 20), (6, "red green blue " * 20)],
                                  "doc_id long, text string")
-    scores = {row.doc_id: row[1:] for row in cross_entropy.score(docs, docs.filter("doc_id = 1")).collect()}
+    scores = {row.doc_id: row[1:] for row in cross_entropy.score(docs, docs.filter("doc_id in (1, 4)")).collect()}
     assert scores[1][3] < 0 < scores[2][3] and scores[1][0] == 60
+    # A text of the same kind outside the target is about as close to it.
+    assert abs(scores[6][3] - scores[1][3]) < 0.1 * abs(scores[2][3] - scores[1][3])
     assert scores[3] == scores[None] == (0, 0, 0, 0)
 
 
@@ -215,16 +228,26 @@ def test_models_count_every_word_and_pair(spark, monkeypatch, distinct):
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(made)], "doc_id long, text string")
     losses = []
     for texts in (made[:20], made):
-        words = Counter(word for text in texts for word in text)
-        pairs = Counter(pair for text in texts for pair in zip(text, text[1:]))
-        share, vocabulary = 20 / len(texts), len({word for text in made for word in text})
-
-        def loss(before, word):
-            joint, history = share * pairs[before, word], share * words[before] if before else 0
-            single = (share * words[word] + 1) / (100_000 + vocabulary)
-            return -np.log((joint + 20 * single) / (max(history, joint) + 20))
-
-        losses.append([np.mean([loss(*pair) for pair in zip([None, *text], text)]) for text in made])
+        all_words = Counter(word for text in texts for word in text)
+        all_pairs = Counter(pair for text in texts for pair in zip(text, text[1:]))
+        vocabulary = len({word for text in made for word in text})
+
+        def mean_loss(number, text):
+            # The scored text itself doesn't count.
+            own = number < len(texts)
+            words = all_words - Counter(text) if own else all_words
+            pairs = all_pairs - Counter(zip(text, text[1:])) if own else all_pairs
+            size = 5_000 * (20 - (number < 20))
+            share = size / (5_000 * (len(texts) - own))
+
+            def loss(before, word):
+                joint, history = share * pairs[before, word], share * words[before] if before else 0
+                single = (share * words[word] + 1) / (size + vocabulary)
+                return -np.log((joint + 20 * single) / (max(history, joint) + 20))
+
+            return np.mean([loss(*pair) for pair in zip([None, *text], text)])
+
+        losses.append([mean_loss(*numbered) for numbered in enumerate(made)])
     found = cross_entropy.score(docs, docs.filter("doc_id < 20")).orderBy("doc_id").toPandas()
     assert np.allclose(found[["target_loss", "background_loss"]].T, losses, rtol=1e-9)
 

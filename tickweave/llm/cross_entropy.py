@@ -91,21 +91,32 @@ def add_counts(rows: pa.Table) -> pa.Table:
                      "sums": pa.array([pack(part) for part in parts], pa.binary())})
 
 
+def own_counts(text: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """How often each entry's key occurs in the entry's own text."""
+    _, place, counts = np.unique(np.stack([text, key]), axis=1, return_inverse=True, return_counts=True)
+    return counts[place.ravel()]
+
+
 def score_block(rows: pa.Table, counted: pa.Table, vocabulary: int) -> pa.Table:
-    """Mean losses of one block's texts under both models, from the sums of the block's keys."""
+    """Mean losses of one block's texts under both models without the text itself, from the sums of the block's keys."""
     block = read_block(rows["text"])
     sums = np.concatenate([unpack(part.as_py(), np.int64).reshape(2, -1)
                            for part in counted.sort_by("range")["sums"]], axis=1).astype(float)
-    # Smoothing weighs the same in both models only if they stand for equally many words.
-    sums[1] *= sums[0, 0] / max(sums[1, 0], 1)
-    result = [np.bincount(block.text, minlength=len(rows))]
-    for model in sums:
-        single = model[block.word]
+    sizes = np.bincount(block.text, minlength=len(rows))
+    own_words, own_pairs = own_counts(block.text, block.word), own_counts(block.text[block.follows], block.pair)
+    result, target_size = [sizes], 0
+    for model, holds in zip(sums, (in_target(rows), np.ones(len(rows), bool))):
+        held = holds[block.text]
+        size = (model[0] - holds * sizes)[block.text]
+        # Smoothing weighs the same in both models only if they stand for equally many words.
+        target_size = target_size if len(result) > 1 else size
+        scale = target_size / np.maximum(size, 1)
+        single = (model[block.word] - held * own_words) * scale
         joint, history = np.zeros((2, len(single)))
-        joint[block.follows] = model[block.pair]
+        joint[block.follows] = (model[block.pair] - held[block.follows] * own_pairs) * scale[block.follows]
         history[block.follows] = single[block.follows - 1]
-        chance = (joint + SMOOTHING * (single + 1) / (model[0] + vocabulary)) / (np.maximum(history, joint) + SMOOTHING)
-        result.append(np.bincount(block.text, -np.log(chance), len(rows)) / np.maximum(result[0], 1))
+        chance = (joint + SMOOTHING * (single + 1) / (target_size + vocabulary)) / (np.maximum(history, joint) + SMOOTHING)
+        result.append(np.bincount(block.text, -np.log(chance), len(rows)) / np.maximum(sizes, 1))
     scored = pa.table({"doc_id": rows["doc_id"], "n_words": result[0], "target_loss": result[1],
                        "background_loss": result[2], "difference": result[1] - result[2]})
     return scored.filter(pc.invert(rows["names_target"]))
@@ -129,7 +140,8 @@ def score(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``target (doc_id)`` names, the background model those of all documents.
     Both know every word and pair of the corpus, have one order and one
     smoothing, and the background's counts are scaled to the size of the
-    target's, so their losses can be compared.
+    target's, so their losses can be compared.  Neither counts the text that
+    it scores, so texts inside and outside the target are judged alike.
 
     Losses are means over all words of the text, in nats; ``difference`` is
     the target's loss less the background's, so low values are close to the

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from tickweave.session import checkpoint_root
 
 BLANKS = b" \t\n\v\f\r"
-#: Bits of each Bloom filter (16 MB) and its hash functions.
-FILTER_BITS = 1 << 27
+#: Bits of a Bloom filter for each line that it may hold, the most bits of a filter (32 MB), and its hash functions.
+LINE_BITS = 8
+MOST_BITS = 1 << 28
 PROBES = 3
 #: Bytes of the pieces in which filters are merged: Spark hands a task 10,000 rows at once, which must fit its memory.
 PIECE_BYTES = 1 << 11
@@ -37,21 +39,20 @@ def line_keys(text: bytes, min_length: int) -> list[bytes]:
 class SeenTwice:
     """Bloom filters of the keys seen once or more, and twice or more; both can be merged with others."""
 
-    def __init__(self) -> None:
-        self.once = np.zeros(FILTER_BITS // 8, np.uint8)
-        self.twice = np.zeros(FILTER_BITS // 8, np.uint8)
+    def __init__(self, size: int) -> None:
+        self.once, self.twice = np.zeros((2, size), np.uint8)
 
     @staticmethod
-    def places(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Byte and bit of every probe, a row for each key."""
+    def places(keys: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Byte and bit of every probe in a filter of ``size`` bytes, a row for each key."""
         halves = np.frombuffer(b"".join(keys), "<u8").reshape(-1, 2)
-        at = (halves[:, :1] + halves[:, 1:] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(FILTER_BITS)
+        at = (halves[:, :1] + halves[:, 1:] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(8 * size)
         return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
 
     def add(self, keys: list[bytes]) -> None:
         """Add keys, each of which may occur several times."""
         distinct, counts = np.unique(np.array(keys, "V16"), return_counts=True)
-        byte, bit = self.places([distinct.tobytes()])
+        byte, bit = self.places([distinct.tobytes()], len(self.once))
         again = (counts > 1) | ((self.once[byte] & bit) != 0).all(axis=1)
         np.bitwise_or.at(self.twice, byte[again], bit[again])
         np.bitwise_or.at(self.once, byte, bit)
@@ -59,23 +60,28 @@ class SeenTwice:
     @staticmethod
     def suspects(twice: np.ndarray, keys: list[bytes]) -> list[bytes]:
         """Keys that may have been seen twice: all that were, and few others."""
-        byte, bit = SeenTwice.places(keys)
+        byte, bit = SeenTwice.places(keys, len(twice))
         return [key for key, hit in zip(keys, ((twice[byte] & bit) != 0).all(axis=1)) if hit]
 
 
-def seen_twice(text: DataFrame, min_length: int) -> np.ndarray:
-    """The Bloom filter of keys that two or more rows of ``text (text)`` hold.
+def in_share(key: bytes, share: int, shares: int) -> bool:
+    """Whether a key, not b"", is in one of equal shares of all keys."""
+    return key != b"" and int.from_bytes(key[-4:], "little") % shares == share
+
+
+def seen_twice(text: DataFrame, min_length: int, size: int, share: int, shares: int) -> np.ndarray:
+    """The Bloom filter, of ``size`` bytes, of a share of the keys that two or more rows of ``text (text)`` hold.
 
     Each task fills filters for its rows and gives out the pieces that have
     bits.  They are merged one after another by the task that owns the piece,
-    so memory and the result have the filters' fixed size for any input.
+    so memory and the result have the filters' size for any input.
     """
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = SeenTwice()
+        seen = SeenTwice(size)
         for batch in batches:
             keys: list[bytes] = []
             for value in batch.column(0).cast(pa.binary()):
-                keys += {key for key in line_keys(value.as_py() or b"", min_length) if key}
+                keys += {key for key in line_keys(value.as_py() or b"", min_length) if in_share(key, share, shares)}
             if keys:
                 seen.add(keys)
         once, twice = seen.once.reshape(-1, PIECE_BYTES), seen.twice.reshape(-1, PIECE_BYTES)
@@ -103,12 +109,46 @@ def seen_twice(text: DataFrame, min_length: int) -> np.ndarray:
 
     pieces = (text.mapInArrow(fill, "piece int, once binary, twice binary").repartition("piece")
               .mapInArrow(merge, "piece int, twice binary").toArrow())
-    whole = np.zeros((FILTER_BITS // 8 // PIECE_BYTES, PIECE_BYTES), np.uint8)
+    whole = np.zeros((size // PIECE_BYTES, PIECE_BYTES), np.uint8)
     for piece, twice in zip(*(column.to_pylist() for column in pieces.columns)):
         whole[piece] = np.frombuffer(twice, np.uint8)
     return whole.ravel()
 
 
+def suspected_keys(text: Column, twice: Broadcast, min_length: int, share: int, shares: int) -> Column:
+    """The distinct keys of each text's lines that are in a share of all keys and in its filter."""
+    @F.arrow_udf("array<binary>")
+    def suspected(texts: pa.Array) -> pa.Array:
+        found = []
+        for value in texts.cast(pa.binary()):
+            keys = list({key for key in line_keys(value.as_py() or b"", min_length) if in_share(key, share, shares)})
+            found.append(SeenTwice.suspects(twice.value, keys) if keys else [])
+        return pa.array(found, pa.list_(pa.binary()))
+
+    return suspected(text)
+
+
+def suspected_lines(docs: DataFrame, min_length: int) -> Iterator[DataFrame]:
+    """``(doc_id, line)``: keys of lines that may occur in two rows, which holds for few others, a share at a time.
+
+    The filters have room for every line of the texts.  If they would exceed
+    ``MOST_BITS``, keys are dealt into shares, and the texts are read again
+    for each, so that the filters never fill up.
+    """
+    breaks = F.length("text") - F.length(F.translate("text", "\n", "")) + 1
+    long = F.octet_length("text") / min_length
+    bits = LINE_BITS * int(docs.select(F.sum(F.least(breaks, long))).first()[0] or 0)
+    shares = bits // MOST_BITS + 1
+    size = max(PIECE_BYTES, 1 << (bits // shares).bit_length() >> 3)
+    for share in range(shares):
+        twice: Broadcast = docs.sparkSession.sparkContext.broadcast(
+            seen_twice(docs.select("text"), min_length, size, share, shares))
+        lines = docs.filter("doc_id is not null").select("doc_id", F.explode(
+            suspected_keys(F.col("text"), twice, min_length, share, shares)).alias("line"))
+        # Stored, so that a task holds one filter at a time.
+        yield lines.checkpoint() if shares > 1 else lines
+
+
 def repeated_lines(docs: DataFrame, min_length: int, min_docs: int) -> DataFrame:
     """``(doc_id, line_keys)``: for each document, the keys of lines that it should lose.
 
@@ -117,18 +157,7 @@ def repeated_lines(docs: DataFrame, min_length: int, min_docs: int) -> DataFrame
     the one with the largest id keeps the line.  The counts are written out
     before the join, so that Spark can split a line that very many hold.
     """
-    twice: Broadcast = docs.sparkSession.sparkContext.broadcast(seen_twice(docs.select("text"), min_length))
-
-    @F.arrow_udf("array<binary>")
-    def suspected(texts: pa.Array) -> pa.Array:
-        found = []
-        for value in texts.cast(pa.binary()):
-            keys = list({key for key in line_keys(value.as_py() or b"", min_length) if key})
-            found.append(SeenTwice.suspects(twice.value, keys) if keys else [])
-        return pa.array(found, pa.list_(pa.binary()))
-
-    held = (docs.filter("doc_id is not null").select("doc_id", F.explode(suspected("text")).alias("line"))
-            .distinct().checkpoint())
+    held = reduce(DataFrame.union, suspected_lines(docs, min_length)).distinct().checkpoint()
     keepers = (held.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
                .filter(F.col("documents") >= min_docs).checkpoint())
     return (held.join(keepers, "line").filter("doc_id != keeper")
