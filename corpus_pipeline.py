@@ -9,6 +9,7 @@ stage costs that stage only.
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +23,28 @@ MIN_QUALITY = 0.7
 
 
 def documents(docs: DataFrame) -> DataFrame:
-    """The columns of documents, with ``n_chars`` of the text as it is now."""
-    return docs.withColumn("n_chars", F.length(F.coalesce("text", F.lit(""))).cast("long")).select(*COLUMNS)
+    """The columns of documents that still hold a visible character, with ``n_chars`` of the text as it is now."""
+    return (docs.filter(F.col("text").rlike(r"[^\x00-\x20]"))
+            .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that the quality classifier, fitted on the labelled ones, accepts."""
+    """Keep documents that the quality classifier, fitted on the labelled ones, accepts.
+
+    Without labels of both kinds there is nothing to learn, and all stay.
+    """
     sample = labels.labelled_texts(docs, table(spark, folder, "labels"), "quality", F.lit(True),
                                    quality_classifier.MAX_TRAINING_ROWS)
-    score = quality_classifier.quality(F.col("text"), quality_classifier.fit(sample))
+    forest = quality_classifier.fit(sample)
+    if not forest.leaf.any():
+        warnings.warn("no documents of both qualities are labelled: the quality classifier keeps all", stacklevel=2)
+        return docs.select(*COLUMNS)
+    score = quality_classifier.quality(F.col("text"), forest)
     return docs.select(*COLUMNS).filter(score >= MIN_QUALITY)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that three or more documents share, except from one of them."""
+    """Remove lines that three or more documents share, except from one of them, and documents without other lines."""
     return documents(line_dedup.drop_shared_lines(docs.select(*COLUMNS)))
 
 
