@@ -93,8 +93,8 @@ def add_counts(rows: pa.Table) -> pa.Table:
 
 def own_counts(text: np.ndarray, key: np.ndarray) -> np.ndarray:
     """How often each entry's key occurs in the entry's own text."""
-    _, place, counts = np.unique(np.stack([text, key]), axis=1, return_inverse=True, return_counts=True)
-    return counts[place.ravel()]
+    _, place, counts = np.unique(text * (key.max(initial=0) + 1) + key, return_inverse=True, return_counts=True)
+    return counts[place]
 
 
 def score_block(rows: pa.Table, counted: pa.Table, vocabulary: int) -> pa.Table:

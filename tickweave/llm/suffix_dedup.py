@@ -198,8 +198,9 @@ def compare_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
     earliest = np.empty(len(rows), np.int64)
     earliest[order] = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(rows))))]
     later = np.flatnonzero((doc_ids != doc_ids[earliest]) | (ats != ats[earliest]))
-    yield pa.RecordBatch.from_arrays([pa.array(doc_ids[later]), pa.array(ats[later]), pa.array(sizes[later].astype(np.int32)),
-                                      pa.nulls(len(later), pa.binary())], names=["doc_id", "at", "size", "window"])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(doc_ids[later]), pa.array(ats[later]), pa.array(sizes[later].astype(np.int32)),
+         pa.nulls(len(later), pa.binary())], names=["doc_id", "at", "size", "window"])
     found: list[tuple] = []
     for row in np.flatnonzero(pc.binary_length(rows["others"]).to_numpy()).tolist():
         first = doc_ids[earliest[row]], ats[earliest[row]]
@@ -288,8 +289,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     single = compared.filter("bucket is null").select("doc_id", "at", F.lit(length))
     spans = found.filter("window is null").select("doc_id", "at", "size").union(single).union(across)
     # Dealt out first, as lists of one span each would take several times the room.
-    return (spans.select("doc_id", F.shiftright("at", 32).alias("checksum"), F.col("at").bitwiseAND(0xFFFFFFFF).alias("start"),
-                         "size").repartition("doc_id", "checksum")
+    return (spans.select("doc_id", F.shiftright("at", 32).alias("checksum"),
+                         F.col("at").bitwiseAND(0xFFFFFFFF).alias("start"), "size").repartition("doc_id", "checksum")
             .groupBy("doc_id", "checksum").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
 
 
