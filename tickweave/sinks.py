@@ -8,6 +8,7 @@ rewriting files that a reader may be scanning.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -96,5 +97,6 @@ def publish(df: DataFrame, value_col: str, fmt: str = "text", path: str | None =
     try:
         writer.save(path) if path is not None else writer.save()
     except Exception:
+        logging.getLogger(__name__).exception("publishing failed")
         return 0, True
     return int(obs.get["sent"]), False
