@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickweave.operators import averages, batches, quotes, records, runs, signals
 from tickweave.operators.averages import minute_panes
+from tickweave.operators.ordering import checkpointed
 from tickweave.plans.quote_queries import messages
 from tickweave.schemas import LQX_INSTRUMENTS
 from tickweave.sinks import shared_folder, write_batch
@@ -106,6 +107,8 @@ def run_crossover_job(spark: SparkSession, quote_messages: DataFrame, user: str,
         "Instrument", "end", "slow_avg", "fast_avg",
         F.lit(str(slow)).alias("slow_window_span"), F.lit(str(fast)).alias("fast_window_span"),
         F.lit(user).alias("userID"), "decision")
+    # Both stores are written from one small table, so messages are parsed once.
+    typed = checkpointed(typed)
     write_batch(typed.drop("decision"), averages_path, batch_id)
     write_batch(typed.where(F.col("decision").isNotNull()), decisions_path, batch_id)
     stored = spark.read.schema(typed.schema.add("batch_id", "long")).parquet(decisions_path)
@@ -157,12 +160,12 @@ def batched_ticks(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """Usable ticks with the micro-batch (of 500 events by arrival) that carries them.
 
     Every message takes its place in a batch, usable or not, so the arrival
-    order is ranked over all messages; bodies are parsed first so only the
-    small typed columns are ranked and checkpointed.
+    order is ranked over all messages.  Ranking reads its input twice, so the
+    small typed columns are written first and bodies are parsed once.
     """
     envelope = ("enqueuedTime", "partition", "sequenceNumber")
     fields = quotes.tick_fields(messages(spark, folder), LQX_INSTRUMENTS, keep=envelope)
-    staged = batches.with_batch_id(fields, BATCH_SIZE)
+    staged = batches.with_batch_id(checkpointed(fields), BATCH_SIZE)
     return staged.where("usable").select("Instrument", "AskTime", "Ask", "batch_id", "arrival", *keep)
 
 
