@@ -66,15 +66,6 @@ def test_batch_ids_follow_arrival(spark):
     assert [(r.batch_id, r["count"]) for r in got] == [(0, 500), (1, 500), (2, 234)]
 
 
-def test_positions_by_group(spark):
-    from tickweave.operators.ordering import positions_by_group
-    rows = [(g, f"k{(g * 7 + i) % 5}{i}") for g in range(0, 50, 3) for i in range(g % 4 + 1)]
-    df = spark.createDataFrame(rows, "g long, k string")
-    got = sorted((r.p, r.g, r.k) for r in positions_by_group(df, "g", ["k"], "p").collect())
-    assert [(g, k) for _, g, k in got] == sorted(rows)
-    assert [p for p, _, _ in got] == list(range(len(rows)))
-
-
 def test_global_rank_splits_a_hot_group_of_copies(spark):
     # A third of the rows are identical copies of one event.
     rows = [(1, "0", 5)] * 600 + [(i, str(i % 3), i) for i in range(1200)]

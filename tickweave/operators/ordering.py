@@ -83,35 +83,3 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     joined = t.join(before, [*keys, "_blk"])
     best = F.greatest(F.col("_in_block"), F.col("_prior"))
     return joined.select(*df.columns, best.alias(out_col))
-
-
-def running_total_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                         block: int = 4096) -> DataFrame:
-    """For a table with one row per ``order_col`` value (a long), add the sum
-    of ``value_col`` over all rows with a smaller ``order_col`` (0 if none).
-
-    Same two levels as :func:`running_max_before`: running sums inside
-    blocks of the key, plus a prefix over per-block totals.
-    """
-    blk = F.floor(F.col(order_col) / block)
-    t = df.select("*", blk.alias("_blk"))
-    inside = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    t = t.select("*", F.sum(value_col).over(inside).alias("_in_block"))
-    per_block = t.groupBy("_blk").agg(F.sum(value_col).alias("_blk_total"))
-    before = per_block.select(
-        "_blk",
-        F.sum("_blk_total").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
-    )
-    total = F.coalesce(F.col("_in_block"), F.lit(0)) + F.coalesce(F.col("_prior"), F.lit(0))
-    return t.join(before, "_blk").select(*df.columns, total.alias(out_col))
-
-
-def positions_by_group(df: DataFrame, group_col: str, order: Sequence[str], out_col: str) -> DataFrame:
-    """0-based position of each row when rows are ordered by ``group_col``
-    (a long) and then ``order``: rows in earlier groups, counted from a table
-    with one row per group, plus the row's rank inside its group."""
-    sizes = df.groupBy(group_col).agg(F.count("*").alias("_size"))
-    offsets = running_total_before(sizes, group_col, "_size", "_offset").drop("_size")
-    inner = F.row_number().over(Window.partitionBy(group_col).orderBy(*order)) - 1
-    ranked = df.select("*", inner.alias("_inner"))
-    return ranked.join(offsets, group_col).select(*df.columns, (F.col("_offset") + F.col("_inner")).alias(out_col))

@@ -150,11 +150,14 @@ def quote_status(messages: DataFrame, with_rejected: bool = False) -> DataFrame:
     """
     kept = ["partition", "sequenceNumber", "enqueuedTime", *(["offset"] if with_rejected else []), "body"]
     df = messages.select(*kept, decode_utf8("body").alias("_text"))
-    df = df.select(*kept, "_text", quote_fields(F.col("_text"), TICK_FIELDS))
+    df = df.select(*kept, "_text", single_json("_text").alias("_json"))
+    df = df.select(*kept, "_text", "_json", F.json_tuple("_json", *TICK_FIELDS).alias(*TICK_FIELDS))
     t = F.col("_text")
+    # Only an object has fields, so most bodies need no second look.
+    is_object = F.col("Instrument").isNotNull() | F.json_object_keys("_json").isNotNull()
     status = (
         F.when(t.isNull() | (F.btrim(t, F.lit(" \t\r\n")) == ""), "empty")
-        .when(~is_json_object(t) | ~F.is_valid_utf8(F.col("body").cast("string")), "bad_json")
+        .when(~is_object | ~F.is_valid_utf8(F.col("body").cast("string")), "bad_json")
         .when(F.col("Instrument").isNull() | (F.col("Instrument") == ""), "no_instrument")
         .when(strict_timestamp("AskTime").isNull(), "bad_time")
         .when(~decimal_number_text("Ask"), "bad_price")
