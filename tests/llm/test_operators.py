@@ -95,6 +95,16 @@ def test_benchmark_passages_are_found_and_cut(spark, docs, monkeypatch, pass_win
     assert sorted(changed) == ["\n", "Before. \n! After"]
 
 
+def test_a_large_benchmark_is_searched_group_by_group(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_WINDOWS", 1)
+    benchmark = spark.createDataFrame([(1, PASSAGE), (2, "nine TEN eleven")], "item_id long, text string")
+    clashing = docs.withColumnRenamed("row", "passages")
+    for searched in (decontamination.find_passages(docs, benchmark), decontamination.remove_passages(clashing, benchmark)):
+        # One task never holds two groups.
+        assert searched._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert searched.columns == clashing.columns
+
+
 @pytest.mark.parametrize("max_bits, max_compared", [(2, 1000), (2, 1), (1, 1000), (1, 1)])
 def test_components_join_all_close_fingerprints(spark, monkeypatch, max_bits, max_compared):
     chance = random.Random(max_bits)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tickweave.llm.fm_index import FmIndex
 from tickweave.llm.word_hashes import letter_table
+from tickweave.operators.ordering import checkpointed
 
 WINDOW = 10
 #: Windows searched in one pass over the texts; larger benchmarks take several passes.
@@ -156,20 +157,34 @@ def add_passages(text: Column, before: Column, phrases: Broadcast) -> Column:
     return search(text, before)
 
 
+def before_last_pass(docs: DataFrame, benchmark: DataFrame, column: str) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with what all groups of windows but the last find, as ``column``, and the last group.
+
+    Findings are written between groups, so no task holds more than one group.
+    """
+    docs = docs.withColumn(column, F.lit(None).cast(FOUND))
+    groups = passes(benchmark)
+    phrases = next(groups)
+    for following in groups:
+        docs = checkpointed(docs.withColumn(column, add_passages(F.col("text"), F.col(column), phrases)))
+        phrases.unpersist()
+        phrases = following
+    return docs, phrases
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, column: str = "passages") -> DataFrame:
     """Add to ``docs (text)`` where benchmark windows occur in each text.
 
-    The new ``column`` is a struct: ``n_words``, merged ``spans`` of hit words
-    (``start`` to ``end``, exclusive) and the ids of ``items`` with a window
-    in the text.  Words are runs of letters, digits and non-ASCII characters,
-    A-Z lower-cased.  Null and empty texts have no words.  ``benchmark`` has
-    ``item_id`` and ``text``; it is read here, and searched in as many passes
-    as its size asks for.
+    The new ``column``, which replaces one of that name, is a struct:
+    ``n_words``, merged ``spans`` of hit words (``start`` to ``end``,
+    exclusive) and the ids of ``items`` with a window in the text.  Words are
+    runs of letters, digits and non-ASCII characters, A-Z lower-cased.  Null
+    and empty texts have no words.  ``benchmark`` has ``item_id`` and
+    ``text``; it is read here, and searched in as many passes as its size
+    asks for.
     """
-    found = F.lit(None).cast(FOUND)
-    for phrases in passes(benchmark):
-        found = add_passages(F.col("text"), found, phrases)
-    return docs.withColumn(column, found)
+    docs, phrases = before_last_pass(docs, benchmark, column)
+    return docs.withColumn(column, add_passages(F.col("text"), F.col(column), phrases))
 
 
 def without_spans(text: bytes, spans: list[dict], table: bytes) -> bytes:
@@ -197,8 +212,7 @@ def cut_passages(text: Column, before: Column, phrases: Broadcast) -> Column:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; other columns and clean texts stay as they are."""
-    *earlier, last = passes(benchmark)
-    found = F.lit(None).cast(FOUND)
-    for phrases in earlier:
-        found = add_passages(F.col("text"), found, phrases)
-    return docs.withColumn("text", F.coalesce(cut_passages(F.col("text"), found, last), "text"))
+    # Longer than every other name, so it can't be one of them.
+    column = max(docs.columns, key=len) + "_"
+    docs, phrases = before_last_pass(docs, benchmark, column)
+    return docs.withColumn("text", F.coalesce(cut_passages(F.col("text"), F.col(column), phrases), "text")).drop(column)
