@@ -4,15 +4,18 @@ import datetime as dt
 import json
 import random
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import envelopes, quote_body, ts
-from tickweave.operators import history, posts, quotes, trades
+from tickweave.operators import history, posts, quotes, signals, trades
 from tickweave.operators.asof import latest_values
+from tickweave.operators.round_trips import profitable_round_trips
 from tickweave.plans.market_queries import stored_by_instrument
+from tickweave.schemas import LQX_INSTRUMENTS
 from tickweave.sinks import shared_folder
 
 START = ts("2026-03-02 09:00:00")
@@ -110,6 +113,62 @@ def test_backtest_equals_following_each_decision(spark, market):
         assert row.total_return == pytest.approx(total, abs=1e-12)
 
 
+def test_tuned_spans_equal_trading_each_pair_alone(spark, market):
+    spans, until = (2, 5, 15), START + dt.timedelta(minutes=100)
+    ticks = quotes.valid_ticks(messages(spark, market), text_fields=["Bid"]).cache()
+    expected = {}
+    for slow, fast in ((5, 2), (15, 2), (15, 5)):
+        decided = trades.priced_decisions(signals.crossover_signals(ticks, slow, fast), ticks)
+        for name in set(PAIRS):
+            sums, paid = [0, Decimal(0), 0, Decimal(0)], None
+            for row in decided.where(F.col("Instrument") == name).withColumn("late", F.col("end") > F.lit(until)).orderBy("end").collect():
+                if row.price is not None and row.decision == "BUY" and paid is None:
+                    paid = row.price, row.late
+                elif row.price is not None and row.decision == "SELL" and paid is not None:
+                    gain = (row.price / paid[0] - 1).quantize(Decimal("1e-8"), ROUND_HALF_UP)
+                    if row.late == paid[1]:
+                        sums[2 * row.late] += 1
+                        sums[2 * row.late + 1] += gain
+                    paid = None
+            expected[name, slow, fast] = tuple(sums)
+    rows = trades.tune_spans(ticks, spans, until).collect()
+    assert {tuple(row[:3]): tuple(row[3:7]) for row in rows} == expected and len(rows) == len(expected)
+    assert any(row.tuning_trades for row in rows) and any(row.check_trades for row in rows)
+    assert {tuple(row[:3]) for row in rows if row.chosen} == {
+        min((key for key in expected if key[0] == name), key=lambda key: (-expected[key][1], key)) for name in set(PAIRS)}
+
+
+def test_round_trips_equal_trying_every_order_of_currencies(spark):
+    chance = random.Random(8)
+    names = ["EURUSD.LQX", "USDJPY.LQX", "EURJPY.LQX", "GBPUSD.LQX", "EURGBP.LQX"]
+    level = dict(zip(names, (1.1, 150, 165, 1.3, 0.85)))
+    market = []
+    for k in range(400):
+        name = chance.choice(names)
+        bid = round(level[name] * chance.uniform(0.98, 1.02), 4)
+        # Times repeat, so arrival decides; some quotes lack a usable bid.
+        market.append((name, START + dt.timedelta(seconds=15 * chance.randrange(160)),
+                       bid if k % 20 else chance.choice([0, "n/a"]), round(bid * 1.0001, 4)))
+    last = {}
+    for k, (name, when, bid, ask) in enumerate(market):
+        if bid not in (0, "n/a"):
+            key = when.replace(second=0), name[:6]
+            last[key] = max(last.get(key, (when, -1)), (when, k, float(str(bid)), float(str(ask))))
+    expected = {}
+    for minute in {minute for minute, _ in last}:
+        for trip in permutations(["EUR", "GBP", "JPY", "USD"], 3):
+            amount = 1.0
+            for a, b in zip(trip, (*trip[1:], trip[0])):
+                there, back = last.get((minute, a + b)), last.get((minute, b + a))
+                amount *= there[2] if there else 1 / back[3] if back else 0
+            if trip[0] == min(trip) and amount > 1:
+                expected[minute.timestamp(), *trip] = pytest.approx(amount)
+    table = messages(spark, market)
+    ticks = quotes.valid_ticks(table.union(table), keep=history.ARRIVAL, text_fields=["Bid"])
+    rows = profitable_round_trips(ticks, LQX_INSTRUMENTS).withColumn("minute", F.unix_seconds("minute")).collect()
+    assert {tuple(row[:4]): row.end_amount for row in rows} == expected and len(rows) == len(expected) > 0
+
+
 def test_every_decision_is_in_one_row_of_the_audit(spark):
     chance = random.Random(2)
     draw = lambda n: sorted({(chance.choice(PAIRS), chance.randrange(300)): chance.choice(["BUY", "SELL"]) for _ in range(n)}.items())

@@ -21,9 +21,9 @@ BATCH_SIZE = 500
 WATERMARK_DELAY_MINUTES = 10
 
 
-def ticks(spark: SparkSession, folder: str, instruments=LQX_INSTRUMENTS, keep=()) -> DataFrame:
+def ticks(spark: SparkSession, folder: str, instruments=LQX_INSTRUMENTS, keep=(), text_fields=()) -> DataFrame:
     """Usable ticks of the given instruments."""
-    return quotes.valid_ticks(messages(spark, folder), instruments, keep=keep)
+    return quotes.valid_ticks(messages(spark, folder), instruments, keep, text_fields)
 
 
 def tumbling_average(spark: SparkSession, folder: str) -> DataFrame:
