@@ -242,3 +242,13 @@ def test_a_subscriber_at_the_end_gets_later_messages_in_partition_order(spark):
     assert len(sizes) > 3 and max(sizes.values()) <= 60
     assert len({row.partition for row in rows if row.batch_id == min(sizes)}) == 3
     assert all(a.batch_id <= b.batch_id for a, b in zip(rows, rows[1:]) if a.partition == b.partition)
+
+
+def test_readers_share_a_topic_in_small_batches(spark, monkeypatch):
+    folder = shared_folder(spark, "test_shared_tables")
+    market(spark, 330).write.parquet(f"{folder}/quote_messages.parquet")
+    monkeypatch.setattr(stream_queries, "BATCH_SIZE", 10)
+    assert len(stream_queries.shared_topic(spark, folder, "quote_messages")) == 3
+    rows = stream_queries.ingest_batches(spark, folder).orderBy("sequenceNumber").collect()
+    assert [row.sequenceNumber for row in rows] == list(range(330))
+    assert [row.batch_id for row in rows] == [k // 10 for k in range(330)]
