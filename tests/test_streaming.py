@@ -252,3 +252,17 @@ def test_readers_share_a_topic_in_small_batches(spark, monkeypatch):
     rows = stream_queries.ingest_batches(spark, folder).orderBy("sequenceNumber").collect()
     assert [row.sequenceNumber for row in rows] == list(range(330))
     assert [row.batch_id for row in rows] == [k // 10 for k in range(330)]
+
+
+@pytest.mark.parametrize("query", [stream_queries.post_users_stream])
+def test_readers_find_every_user_once(spark, monkeypatch, query, capsys):
+    # Posts made up for this test.
+    bodies = [f'{{"includes": {{"users": [{{"id": "{i}", "name": "n"}}, null]}}}}' for i in range(120)]
+    folder = shared_folder(spark, "test_post_tables")
+    envelopes(spark, bodies).write.parquet(f"{folder}/post_messages.parquet")
+    monkeypatch.setattr(stream_queries, "BATCH_SIZE", 4)
+    assert len(stream_queries.shared_topic(spark, folder, "post_messages")) == 3
+    found = Counter(row.id for row in query(spark, folder).collect())
+    assert found == Counter([*map(str, range(120)), *[None] * 120])
+    if query is stream_queries.post_users_stream:
+        assert "post_users_2, batch 0" in capsys.readouterr().out
