@@ -254,7 +254,7 @@ def test_readers_share_a_topic_in_small_batches(spark, monkeypatch):
     assert [row.batch_id for row in rows] == [k // 10 for k in range(330)]
 
 
-@pytest.mark.parametrize("query", [stream_queries.post_users_stream])
+@pytest.mark.parametrize("query", [stream_queries.post_users_stream, stream_queries.post_users_restart])
 def test_readers_find_every_user_once(spark, monkeypatch, query, capsys):
     # Posts made up for this test.
     bodies = [f'{{"includes": {{"users": [{{"id": "{i}", "name": "n"}}, null]}}}}' for i in range(120)]

@@ -129,14 +129,22 @@ def post_users_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_users_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The post user stream written to a table, stopped and resumed from its checkpoint."""
-    topic, schema = replay_topic(spark, folder, "post_messages")
+    """The post user stream written to a table, stopped and resumed from its checkpoint.
+
+    Each reader has its own part of the table, with its own record of what is
+    committed.
+    """
+    streams = shared_topic(spark, folder, "post_messages")
     out = shared_folder(spark, "post_users")
-    checkpoint = f"{out}-checkpoint"
-    first = posts.start_user_table(_stream(spark, topic, schema), out, checkpoint, {"processingTime": "0 seconds"})
-    stop_after(first, RESTART_AFTER_BATCHES)
-    drain(posts.start_user_table(_stream(spark, topic, schema), out, checkpoint, DRAIN_TRIGGER))
-    return spark.read.parquet(out).select("id", "username", "name", "created_at")
+    parts = [f"{out}/{i}" for i in range(len(streams))]
+
+    def run(trigger):
+        return [posts.start_user_table(stream, part, f"{out}-checkpoint/{i}", trigger, f"post_user_table_{i}")
+                for i, (stream, part) in enumerate(zip(streams, parts))]
+    for query in run({"processingTime": "0 seconds"}):
+        stop_after(query, RESTART_AFTER_BATCHES)
+    drain_all(run(DRAIN_TRIGGER))
+    return reduce(DataFrame.union, [spark.read.schema(USER_COLUMNS).parquet(part) for part in parts])
 
 
 def _pane_job(spark: SparkSession, folder: str, snapshot, name: str) -> DataFrame:
