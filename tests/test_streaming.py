@@ -244,6 +244,16 @@ def test_a_subscriber_at_the_end_gets_later_messages_in_partition_order(spark):
     assert all(a.batch_id <= b.batch_id for a, b in zip(rows, rows[1:]) if a.partition == b.partition)
 
 
+def test_a_restarted_ingest_takes_its_backlog_at_once(spark, monkeypatch):
+    folder, sizes = shared_folder(spark, "test_backlog_tables"), []
+    market(spark, 400).write.parquet(f"{folder}/quote_messages.parquet")
+    monkeypatch.setattr(stream_queries, "BATCH_SIZE", 4)
+    monkeypatch.setattr(stream_queries, "drain",
+                        lambda query: sizes.extend(p["numInputRows"] for p in drain(query).recentProgress))
+    assert stream_queries.quote_ingest_restart(spark, folder).distinct().count() == 400
+    assert max(sizes) > 4
+
+
 def test_readers_share_a_topic_in_small_batches(spark, monkeypatch):
     folder = shared_folder(spark, "test_shared_tables")
     market(spark, 330).write.parquet(f"{folder}/quote_messages.parquet")
