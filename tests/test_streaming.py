@@ -254,6 +254,15 @@ def test_a_restarted_ingest_takes_its_backlog_at_once(spark, monkeypatch):
     assert max(sizes) > 4
 
 
+def test_archive_files_are_scanned_many_at_a_time(spark):
+    from tickweave.streaming import archive as stream_archive
+    staged, out = shared_folder(spark, "test_many_files"), shared_folder(spark, "test_many_elements")
+    stream_archive.stage_archive_files(spark.range(9).select(F.lit("[1]").alias("content"), F.col("id").alias("file_name")), staged)
+    query = drain(stream_archive.start_archive_scan(stream_archive.read_archive_stream(spark, staged), out, out + "-cp",
+                                                    DRAIN_TRIGGER))
+    assert max(p["numInputRows"] for p in query.recentProgress) == 9 == spark.read.parquet(out).count()
+
+
 def test_readers_share_a_topic_in_small_batches(spark, monkeypatch):
     folder = shared_folder(spark, "test_shared_tables")
     market(spark, 330).write.parquet(f"{folder}/quote_messages.parquet")

@@ -18,8 +18,8 @@ def stage_archive_files(files: DataFrame, folder: str) -> None:
     files.select("content", "file_name").repartition("file_name").write.partitionBy("file_name").text(folder)
 
 
-def read_archive_stream(spark: SparkSession, folder: str, files_per_trigger: int = 2) -> DataFrame:
-    """New files under ``folder`` as ``(file_name, content)``, a few per batch."""
+def read_archive_stream(spark: SparkSession, folder: str, files_per_trigger: int = 500) -> DataFrame:
+    """New files under ``folder`` as ``(file_name, content)``, ``files_per_trigger`` per batch, read side by side."""
     raw = (spark.readStream.schema("value string, file_name string")
            .option("maxFilesPerTrigger", files_per_trigger).text(folder, wholetext=True))
     return raw.select("file_name", F.col("value").alias("content"))
