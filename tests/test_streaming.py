@@ -285,3 +285,15 @@ def test_readers_find_every_user_once(spark, monkeypatch, query, capsys):
     assert found == Counter([*map(str, range(120)), *[None] * 120])
     if query is stream_queries.post_users_stream:
         assert "post_users_2, batch 0" in capsys.readouterr().out
+
+
+def test_every_topic_partition_fills_its_own_batches(spark, monkeypatch):
+    folder = shared_folder(spark, "test_partition_tables")
+    messages = market(spark, 130).withColumn("partition", (F.col("sequenceNumber") % 2).cast("string"))
+    messages.write.parquet(f"{folder}/quote_messages.parquet")
+    monkeypatch.setattr(stream_queries, "BATCH_SIZE", 10)
+    monkeypatch.setattr(stream_queries, "SUBSCRIBED", str(messages.where("sequenceNumber = 30").first().enqueuedTime.astimezone(dt.timezone.utc)))
+    rows = stream_queries.live_topic_read(spark, folder).orderBy("partition", "sequenceNumber").collect()
+    assert sorted(row.sequenceNumber for row in rows) == list(range(30, 130))
+    assert Counter(Counter(row.batch_id for row in rows).values()) == {10: 10}
+    assert all(a.batch_id <= b.batch_id for a, b in zip(rows, rows[1:]) if a.partition == b.partition)
