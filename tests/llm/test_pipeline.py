@@ -50,3 +50,9 @@ def test_each_stage_takes_an_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder[0]}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder[0]).count() == 0
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.own_lines, corpus_pipeline.clean_of_benchmarks])
+def test_texts_are_rewritten_once(spark, folder, stage, capsys):
+    stage(spark, spark.read.parquet(f"{folder[0]}/documents.parquet"), folder[0]).explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -207,7 +207,8 @@ def cut_passages(text: Column, before: Column, phrases: Broadcast) -> Column:
         return pa.array([without_spans(value.as_py(), result["spans"], table) if result["spans"] else None
                          for value, result in zip(texts.cast(pa.binary()), found)], pa.binary()).cast(pa.string())
 
-    return cut(text, before)
+    # Else a filter on the result would search every text a second time, in a second Python process.
+    return cut.asNondeterministic()(text, before)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

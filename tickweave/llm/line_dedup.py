@@ -182,7 +182,8 @@ def without_lines(text: Column, keys: Column, min_length: int) -> Column:
             [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(lines), pa.array(dropped)],
             names=["text", "n_lines", "n_dropped"])
 
-    return rewrite(text, keys)
+    # Else a filter on the result would rewrite every text a second time, in a second Python process.
+    return rewrite.asNondeterministic()(text, keys)
 
 
 def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3) -> DataFrame:
