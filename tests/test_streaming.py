@@ -297,3 +297,13 @@ def test_every_topic_partition_fills_its_own_batches(spark, monkeypatch):
     assert sorted(row.sequenceNumber for row in rows) == list(range(30, 130))
     assert Counter(Counter(row.batch_id for row in rows).values()) == {10: 10}
     assert all(a.batch_id <= b.batch_id for a, b in zip(rows, rows[1:]) if a.partition == b.partition)
+
+
+@pytest.mark.parametrize("query", [stream_queries.live_crossover_job])
+def test_small_batches_have_few_state_tasks(spark, monkeypatch, query, capsys):
+    folder = shared_folder(spark, "test_state_tables")
+    market(spark, 300).write.parquet(f"{folder}/quote_messages.parquet")
+    runs = []
+    monkeypatch.setattr(stream_queries, "drain", lambda run: runs.append(drain(run)))
+    query(spark, folder)
+    assert [run.lastProgress["stateOperators"][0]["numShufflePartitions"] for run in runs] == [2]
