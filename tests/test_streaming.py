@@ -299,7 +299,7 @@ def test_every_topic_partition_fills_its_own_batches(spark, monkeypatch):
     assert all(a.batch_id <= b.batch_id for a, b in zip(rows, rows[1:]) if a.partition == b.partition)
 
 
-@pytest.mark.parametrize("query", [stream_queries.live_crossover_job])
+@pytest.mark.parametrize("query", [stream_queries.live_crossover_job, stream_queries.stream_signals_query])
 def test_small_batches_have_few_state_tasks(spark, monkeypatch, query, capsys):
     folder = shared_folder(spark, "test_state_tables")
     market(spark, 300).write.parquet(f"{folder}/quote_messages.parquet")
